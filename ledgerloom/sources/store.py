@@ -116,7 +116,7 @@ def upsert_latest(
     updates: DataFrame,
     key: list[str],
     order_by: list[Column],
-    buckets: int = 64,
+    buckets: int = 32,
 ) -> DataFrame:
     """Merge ``updates`` into keyed table ``name``, keeping the latest row per key.
 
@@ -136,8 +136,15 @@ def upsert_latest(
         combined = existing.unionByName(incoming)
     else:
         combined = incoming
+    # One shuffle on the bucket serves both the per-key window and the write:
+    # every bucket is merged and written by a single task, as one file.
     w = Window.partitionBy("_bucket", *key).orderBy(*order_by)
-    merged = combined.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    merged = (
+        combined.repartition("_bucket")
+        .withColumn("_rn", F.row_number().over(w))
+        .where("_rn = 1")
+        .drop("_rn")
+    )
     # The merged rows are materialised first: the write below replaces the files they came from.
     merged = cut_lineage(merged)
     (
