@@ -38,15 +38,18 @@ def _month_bounds(pm: DataFrame) -> tuple[Column, Column]:
     return pm.select(F.min("payment_month")).scalar(), pm.select(F.max("payment_month")).scalar()
 
 
-def customer_month_spine(merchants: DataFrame, payments: DataFrame) -> DataFrame:
+def customer_month_spine(
+    merchants: DataFrame, payments: DataFrame, bounds: tuple[Column, Column] | None = None
+) -> DataFrame:
     """Every activated merchant x every month from its activation month to the last payment month.
 
     The months start at the later of the activation month and the first
     payment month; merchants activated after the last month get no rows. The
-    month list of each merchant is generated on the executors.
+    month list of each merchant is generated on the executors. ``bounds``
+    overrides the first and last month (used when only part of the payments
+    is passed, as in incremental updates).
     """
-    pm = monthly_payments(payments)
-    lo, hi = _month_bounds(pm)
+    lo, hi = bounds if bounds is not None else _month_bounds(monthly_payments(payments))
     act = merchants.where(F.col("first_payment_date").isNotNull()).select(
         "customer_id", "channel", month_start("first_payment_date").alias("first_payment_month")
     )
@@ -79,9 +82,11 @@ PANEL_COLUMNS = [
 ]
 
 
-def payments_panel(merchants: DataFrame, payments: DataFrame, methods: DataFrame) -> DataFrame:
+def payments_panel(
+    merchants: DataFrame, payments: DataFrame, methods: DataFrame, bounds: tuple[Column, Column] | None = None
+) -> DataFrame:
     """The dense merchant-by-month panel with commission at the rate card."""
-    spine = customer_month_spine(merchants, payments).drop("months_active")
+    spine = customer_month_spine(merchants, payments, bounds).drop("months_active")
     pm = monthly_payments(payments)
     joined = _priced(spine.join(pm, ["customer_id", "payment_month"], "left"), methods)
     fixed = F.col("total_transactions") * F.col("fixed_rate")

@@ -143,3 +143,11 @@ class TableSet:
     @cached_property
     def deliveries(self) -> DataFrame:
         return self.table("deliveries")
+
+
+def table_glob(data_dir: str, name: str) -> str:
+    """A glob matching input table ``name``, whether stored as one file or a folder of files.
+
+    File stream sources need a folder or a glob, not a single file path.
+    """
+    return f"{data_dir.rstrip('/')}/{name}[.]parquet"

@@ -1,0 +1,147 @@
+"""Load a folder of spreadsheet workbooks (XLSX) into one typed table.
+
+Files are read with Spark's ``binaryFile`` source and decoded on the
+executors by ``mapInPandas``: a workbook is a zip of XML parts, read here
+with ``zipfile`` and ``xml.etree``. Each workbook is one unsplittable unit
+of work; a folder of many workbooks loads in parallel. Only cell values are
+read (no formulas, styles or charts). The first row of the sheet is the
+header; headers are normalised to snake case and matched to the schema.
+Date-time cells stored as spreadsheet serial numbers are converted, to the
+millisecond (the precision of the format).
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree as ET
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerloom.functions import normalize_name
+
+_NS = {
+    "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+    "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+    "rel": "http://schemas.openxmlformats.org/package/2006/relationships",
+}
+# Day zero of spreadsheet serial date-times (1900 date system).
+SERIAL_EPOCH = "1899-12-30"
+
+_CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+
+
+def _col_index(letters: str) -> int:
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+
+
+def _sheet_part(zf: zipfile.ZipFile, sheet: str | int) -> str:
+    book = ET.fromstring(zf.read("xl/workbook.xml"))
+    sheets = book.findall("m:sheets/m:sheet", _NS)
+    if isinstance(sheet, int):
+        chosen = sheets[sheet]
+    else:
+        matches = [s for s in sheets if s.get("name") == sheet]
+        if not matches:
+            raise ValueError(f"workbook has no sheet named {sheet!r}")
+        chosen = matches[0]
+    rid = chosen.get(f"{{{_NS['r']}}}id")
+    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
+    for rel in rels.findall("rel:Relationship", _NS):
+        if rel.get("Id") == rid:
+            target = rel.get("Target").lstrip("/")
+            return target if target.startswith("xl/") else "xl/" + target
+    raise ValueError(f"sheet relationship {rid} not found")
+
+
+def read_sheet_rows(content: bytes, sheet: str | int = 0) -> list[list[str | None]]:
+    """Cell values of one sheet as text, row by row (missing cells are None)."""
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        shared: list[str] = []
+        if "xl/sharedStrings.xml" in zf.namelist():
+            sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
+            shared = [_text(si) for si in sst.findall("m:si", _NS)]
+        root = ET.fromstring(zf.read(_sheet_part(zf, sheet)))
+    rows: list[list[str | None]] = []
+    for row in root.iter(f"{{{_NS['m']}}}row"):
+        values: dict[int, str | None] = {}
+        for pos, cell in enumerate(row.findall("m:c", _NS)):
+            ref = cell.get("r")
+            idx = _col_index(_CELL_REF.match(ref).group(1)) if ref else pos
+            kind = cell.get("t", "n")
+            v = cell.find("m:v", _NS)
+            if kind == "s":
+                value = shared[int(v.text)] if v is not None else None
+            elif kind == "inlineStr":
+                isn = cell.find("m:is", _NS)
+                value = _text(isn) if isn is not None else None
+            elif kind == "b":
+                value = None if v is None else ("true" if v.text == "1" else "false")
+            else:
+                value = v.text if v is not None else None
+            values[idx] = value
+        width = max(values) + 1 if values else 0
+        rows.append([values.get(i) for i in range(width)])
+    return rows
+
+
+def _decoder(sheet: str | int, keep_dots: bool):
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                rows = read_sheet_rows(bytes(content), sheet)
+                if not rows:
+                    continue
+                header = [normalize_name(h or "", keep_dots) for h in rows[0]]
+                records = [
+                    {header[i]: (r[i] if i < len(r) else None) for i in range(len(header))} for r in rows[1:]
+                ]
+                yield pd.DataFrame(
+                    {"path": [path] * len(records), "row": list(range(1, len(records) + 1)), "cells": records}
+                )
+
+    return decode
+
+
+def _typed(cell, dtype: T.DataType):
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        serial = cell.try_cast("double")
+        from_serial = F.lit(SERIAL_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(
+            # Serial day fractions carry about a microsecond of float error: round to the millisecond.
+            secs=(F.round(serial * 86400 * 1000) / 1000).cast("decimal(18,6)")
+        )
+        value = F.when(serial.isNotNull(), from_serial).otherwise(cell.try_cast("timestamp_ntz"))
+        return value.cast(dtype)
+    if isinstance(dtype, T.IntegralType):
+        # Spreadsheet numbers may carry a fractional part of zero, e.g. '8.0'.
+        return F.coalesce(cell.try_cast(dtype), cell.try_cast("decimal(38,10)").cast(dtype))
+    return cell.cast(dtype)
+
+
+def workbook_folder_load(
+    spark: SparkSession, folder: str, schema: T.StructType, sheet: str | int = 0, keep_dots: bool = False
+) -> DataFrame:
+    """Every data row of the chosen sheet of every ``*.xlsx`` under ``folder``, typed by ``schema``.
+
+    ``sheet`` is a 0-based position or a sheet name. Headers are normalised
+    and matched to the schema's field names; a missing header gives NULLs.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", True).load(folder)
+    cells = files.select("path", "content").mapInPandas(
+        _decoder(sheet, keep_dots), "path string, row int, cells map<string,string>"
+    )
+    return cells.select(
+        *[_typed(F.col("cells")[f.name], f.dataType).alias(f.name) for f in schema.fields], "path", "row"
+    )
