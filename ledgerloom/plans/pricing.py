@@ -29,6 +29,16 @@ RATE = "decimal(5,3)"
 def _zero_rate():
     return F.lit(0).cast(RATE)
 
+# List periods of one method may share a start day (a data defect). When two
+# periods tie on the rule being applied, the later-ending, then higher-rated
+# period wins, so the choice never depends on row order.
+def _period_tie_break() -> list:
+    return [
+        F.col("d_ends_at").desc_nulls_last(),
+        F.col("default_fixed_rate").desc_nulls_last(),
+        F.col("default_variable_rate").desc_nulls_last(),
+    ]
+
 TX_COLUMNS = ["payment_id", "customer_id", "payment_date", "payment_method_id", "total_volume", "received_at"]
 
 
@@ -168,6 +178,7 @@ def payment_fees_latest(
             F.col("c_starts_at").desc_nulls_last(),
             F.col("custom_pricing_id").desc_nulls_last(),
             F.col("default_starts_at").desc_nulls_last(),
+            *_period_tie_break(),
         ],
     )
     cols = FEE_COLUMNS + (["received_at"] if keep_received_at else [])
@@ -217,7 +228,7 @@ def _winning_default(custom: DataFrame, default: DataFrame, as_of: AsOf) -> Data
     return latest_per_key(
         cand,
         ["customer_id", "payment_method_id", "custom_pricing_id"],
-        [F.col("d_ends_at").desc_nulls_last(), F.col("default_starts_at").desc_nulls_last()],
+        [F.col("d_ends_at").desc_nulls_last(), F.col("default_starts_at").desc_nulls_last(), *_period_tie_break()],
     )
 
 

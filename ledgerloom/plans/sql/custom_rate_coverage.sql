@@ -15,7 +15,7 @@ d AS (
 ),
 m AS (
     SELECT tx.*, c.custom_pricing_id, c.starts_at AS c_starts_at, c.fixed_rate AS cf, c.variable_rate AS cv,
-           d.starts_at AS default_starts_at, d.fixed_rate AS df, d.variable_rate AS dv
+           d.starts_at AS default_starts_at, d.ends_at AS d_ends, d.fixed_rate AS df, d.variable_rate AS dv
     FROM tx
     LEFT JOIN c ON c.customer_id = tx.customer_id AND c.payment_method_id = tx.payment_method_id
                AND tx.payment_date BETWEEN c.starts_at AND c.ends_at
@@ -24,7 +24,8 @@ m AS (
 latest AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY payment_id
-                   ORDER BY c_starts_at DESC NULLS LAST, custom_pricing_id DESC NULLS LAST, default_starts_at DESC NULLS LAST) AS rn2
+                   ORDER BY c_starts_at DESC NULLS LAST, custom_pricing_id DESC NULLS LAST, default_starts_at DESC NULLS LAST,
+                            d_ends DESC NULLS LAST, df DESC NULLS LAST, dv DESC NULLS LAST) AS rn2
         FROM m)
     WHERE rn2 = 1
 ),

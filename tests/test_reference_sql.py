@@ -1,0 +1,63 @@
+"""Each report with reference SQL gives the same rows as DuckDB over the same tables."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+import duckdb
+import pytest
+
+from ledgerloom.jobs import delivery, payments, pricing, quality, retail
+from tests.helpers import same_rows
+
+SQL_DIR = Path(__file__).resolve().parents[1] / "ledgerloom" / "plans" / "sql"
+TABLES = ["merchants", "payment_methods", "default_pricing", "custom_pricing", "transactions", "payments", "retail", "deliveries"]
+JOBS = {
+    "payment_fees": pricing.payment_fees,
+    "effective_rates": pricing.effective_rates,
+    "payment_fees_latest": pricing.payment_fees_latest,
+    "monthly_fee_revenue": pricing.monthly_fee_revenue,
+    "custom_rate_coverage": pricing.custom_rate_coverage,
+    "merchant_activity_window": pricing.merchant_activity_window,
+    "previous_contract": pricing.previous_contract,
+    "pricing_changes": pricing.pricing_changes,
+    "overlapping_contracts": pricing.overlapping_contracts,
+    "transactions_quality_report": pricing.transactions_quality_report,
+    "payments_panel": payments.payments_panel,
+    "monthly_kpis": payments.monthly_kpis,
+    "method_shares": payments.method_shares,
+    "channel_shares": payments.channel_shares,
+    "customer_month_spine": payments.customer_month_spine,
+    "never_paid_customers": payments.never_paid_customers,
+    "orphan_payments": payments.orphan_payments,
+    "monthly_commission": payments.monthly_commission,
+    "daily_revenue": retail.daily_revenue,
+    "waste_by_category": retail.waste_by_category,
+    "category_economics": retail.category_economics,
+    "daily_country_orders": delivery.daily_country_orders,
+    "daily_restaurant_orders": delivery.daily_restaurant_orders,
+    "cancel_reason_shares": delivery.cancel_reason_shares,
+    "restaurant_cancellations": delivery.restaurant_cancellations,
+}
+del quality
+
+
+def test_every_sql_file_has_a_job():
+    assert {p.stem for p in SQL_DIR.glob("*.sql")} == set(JOBS)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_sql(spark, data_root, store_dir, folder, name):
+    data = str(data_root / folder)
+    df = JOBS[name](spark, data)
+    got = df.collect()
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data}/{t}.parquet')")
+    res = con.execute((SQL_DIR / f"{name}.sql").read_text())
+    cols = [d[0] for d in res.description]
+    want = res.fetchall()
+    assert cols == df.columns
+    assert got, "report is empty"
+    assert same_rows(got, want)
