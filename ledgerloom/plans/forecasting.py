@@ -106,11 +106,13 @@ def restaurant_order_forecast(daily: DataFrame, horizon: int = HORIZON, test_siz
     hold-out error of the model.
     """
     keys = ["date", "country", "restaurant_id"]
-    split = train_test_split(with_calendar(daily), keys, test_size, seed)
+    # The restaurant-day table (restaurants x days) is reused by the indexers,
+    # the fit, the hold-out score and the grid: keep it in executor memory.
+    split = train_test_split(with_calendar(daily), keys, test_size, seed).persist()
     model = fit_pooled_model(split.where("is_train"))
     holdout = rmse(score(model, split.where(~F.col("is_train"))))
-    grid = score(model, forecast_grid(daily, ["country", "restaurant_id"], horizon))
-    history = daily.select(
+    grid = score(model, forecast_grid(split, ["country", "restaurant_id"], horizon))
+    history = split.select(
         "date", "country", "restaurant_id", "orders", F.lit(None).cast("double").alias("predicted"), F.lit(False).alias("is_forecast")
     )
     future = grid.select(
