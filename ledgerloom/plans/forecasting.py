@@ -53,7 +53,7 @@ def train_test_split(df: DataFrame, keys: list[str], test_size: float = 0.2, see
     return df.withColumn("is_train", u >= F.lit(float(test_size)))
 
 
-def pooled_model_pipeline() -> Pipeline:
+def pooled_model() -> Pipeline:
     """Indicators for country and restaurant (unseen values all zero) plus calendar numbers,
     then ordinary least squares with an intercept."""
     country_idx = StringIndexer(inputCol="country_key", outputCol="country_idx", handleInvalid="keep")
@@ -80,7 +80,7 @@ def _features(df: DataFrame) -> DataFrame:
 def fit_pooled_model(train: DataFrame) -> PipelineModel:
     """Fit the pooled model on restaurant-day rows with calendar fields and ``orders``."""
     data = _features(train).withColumn("label", F.col("orders").cast("double"))
-    return pooled_model_pipeline().fit(data)
+    return pooled_model().fit(data)
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:

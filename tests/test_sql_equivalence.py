@@ -1,4 +1,4 @@
-"""Each report with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Each report with result SQL gives the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ def test_every_sql_file_has_a_job():
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, data_root, store_dir, folder, name):
+def test_matches_result_sql(spark, data_root, store_dir, folder, name):
     data = str(data_root / folder)
     df = JOBS[name](spark, data)
     got = df.collect()
