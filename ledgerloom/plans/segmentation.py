@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -34,14 +36,16 @@ def kmeans_segments(
     data = data.persist()
     distinct_points = data.select(*cols).distinct().count()
     k_eff = max(1, min(k, distinct_points))
-    best, best_cost = None, None
-    for i in range(runs):
+
+    def fit(i: int):
         model = KMeans(k=k_eff, seed=seed + i, maxIter=max_iter, tol=0.0, predictionCol="cluster").fit(data)
-        cost = model.summary.trainingCost
-        if best_cost is None or cost < best_cost:
-            best, best_cost = model, cost
-    out = best.transform(data).select("customer_id", F.col("cluster").cast("int"))
-    return out
+        return model.summary.trainingCost, i, model
+
+    # The seeded runs are independent Spark jobs: submit them side by side.
+    with ThreadPoolExecutor(max_workers=runs) as pool:
+        fits = list(pool.map(fit, range(runs)))
+    _, _, best = min(fits, key=lambda f: (f[0], f[1]))
+    return best.transform(data).select("customer_id", F.col("cluster").cast("int"))
 
 
 def cluster_sizes(segments: DataFrame, k: int | None = None) -> DataFrame:
