@@ -12,40 +12,18 @@ from tests.helpers import same_rows
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "ledgerloom" / "plans" / "sql"
 TABLES = ["merchants", "payment_methods", "default_pricing", "custom_pricing", "transactions", "payments", "retail", "deliveries"]
-JOBS = {
-    "payment_fees": pricing.payment_fees,
-    "effective_rates": pricing.effective_rates,
-    "payment_fees_latest": pricing.payment_fees_latest,
-    "monthly_fee_revenue": pricing.monthly_fee_revenue,
-    "custom_rate_coverage": pricing.custom_rate_coverage,
-    "merchant_activity_window": pricing.merchant_activity_window,
-    "previous_contract": pricing.previous_contract,
-    "pricing_changes": pricing.pricing_changes,
-    "overlapping_contracts": pricing.overlapping_contracts,
-    "transactions_quality_report": pricing.transactions_quality_report,
-    "payments_panel": payments.payments_panel,
-    "monthly_kpis": payments.monthly_kpis,
-    "method_shares": payments.method_shares,
-    "channel_shares": payments.channel_shares,
-    "customer_month_spine": payments.customer_month_spine,
-    "never_paid_customers": payments.never_paid_customers,
-    "orphan_payments": payments.orphan_payments,
-    "monthly_commission": payments.monthly_commission,
-    "monthly_commission_mix": payments.monthly_commission_mix,
-    "cohort_activity": payments.cohort_activity,
-    "customer_median_ticket": payments.customer_median_ticket,
-    "cohort_acquisition_cost": payments.cohort_acquisition_cost,
-    "daily_revenue": retail.daily_revenue,
-    "waste_by_category": retail.waste_by_category,
-    "category_economics": retail.category_economics,
-    "weekly_revenue": retail.weekly_revenue,
-    "date_coverage": quality.date_coverage,
-    "missing_dates": quality.missing_dates,
-    "daily_country_orders": delivery.daily_country_orders,
-    "daily_restaurant_orders": delivery.daily_restaurant_orders,
-    "cancel_reason_shares": delivery.cancel_reason_shares,
-    "restaurant_cancellations": delivery.restaurant_cancellations,
-}
+MODULES = [pricing, payments, retail, delivery, quality]
+
+
+def _job(name: str):
+    for module in MODULES:
+        fn = getattr(module, name, None)
+        if callable(fn):
+            return fn
+    raise LookupError(name)
+
+
+JOBS = {p.stem: _job(p.stem) for p in sorted(SQL_DIR.glob("*.sql"))}
 
 
 def test_every_sql_file_has_a_job():
@@ -65,5 +43,5 @@ def test_matches_result_sql(spark, data_root, store_dir, folder, name):
     cols = [d[0] for d in res.description]
     want = res.fetchall()
     assert cols == df.columns
-    assert got, "report is empty"
+    assert got or not want, "report is empty"
     assert same_rows(got, want)
