@@ -7,12 +7,12 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from ledgerloom.jobs import delivery, payments, pricing, quality, retail
+from ledgerloom.jobs import delivery, payments, pricing, quality, retail, streaming
 from tests.helpers import same_rows
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "ledgerloom" / "plans" / "sql"
 TABLES = ["merchants", "payment_methods", "default_pricing", "custom_pricing", "transactions", "payments", "retail", "deliveries"]
-MODULES = [pricing, payments, retail, delivery, quality]
+MODULES = [pricing, payments, retail, delivery, quality, streaming]
 
 
 def _job(name: str):
