@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import as_of_date, month_start, share
-from ledgerloom.operators import checked_broadcast, interval_left_join, latest_per_key
+from ledgerloom.operators import (
+    checked_broadcast,
+    fits_broadcast,
+    interval_left_join,
+    latest_per_key,
+    salted_interval_left_join,
+)
+from ledgerloom.operators.joins import BROADCAST_MAX_ROWS
 
 AsOf = str | _dt.date | None
 
@@ -78,23 +85,34 @@ def _periods(default: DataFrame, as_of: AsOf) -> DataFrame:
     return checked_broadcast(periods)
 
 
-def match_rates(transactions: DataFrame, custom: DataFrame, default: DataFrame, as_of: AsOf = None) -> DataFrame:
+def match_rates(
+    transactions: DataFrame,
+    custom: DataFrame,
+    default: DataFrame,
+    as_of: AsOf = None,
+    contract_broadcast_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
     """Valid payments left-joined to every matching contract and default period.
 
     One row per payment x matching contract x matching period; one row with
     NULL rates when nothing matches. The contract join is an equi-join on
-    merchant and method with a date-range residual; the list-price join is a
-    broadcast on method with the same residual.
+    merchant and method with a date-range residual: a broadcast while the
+    contracts number at most ``contract_broadcast_rows``, else a shuffle join
+    that splits hot merchants (``salted_interval_left_join``). The list-price
+    join is a broadcast on method with the same residual.
     """
     tx = valid_payments(transactions)
-    joined = interval_left_join(
-        tx,
-        _contracts(custom, as_of),
-        [("customer_id", "c_customer_id"), ("payment_method_id", "c_method")],
-        "payment_date",
-        "c_starts_at",
-        "c_ends_at",
-    )
+    contracts = _contracts(custom, as_of)
+    keys = [("customer_id", "c_customer_id"), ("payment_method_id", "c_method")]
+    if fits_broadcast(contracts, contract_broadcast_rows):
+        joined = interval_left_join(tx, F.broadcast(contracts), keys, "payment_date", "c_starts_at", "c_ends_at")
+    else:
+        # Contracts too many to broadcast: a shuffle join, with the payments of
+        # any merchant holding a large share of the feed split across tasks.
+        joined = salted_interval_left_join(
+            tx, contracts, keys, "payment_date", "c_starts_at", "c_ends_at", spread_by="payment_id",
+            hot_from=transactions.select("customer_id", "payment_method_id"),
+        )
     return interval_left_join(
         joined, _periods(default, as_of), [("payment_method_id", "d_method")], "payment_date", "default_starts_at", "d_ends_at"
     )

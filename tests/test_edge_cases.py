@@ -279,3 +279,21 @@ def test_split_depends_only_on_key(spark):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     frac = 1 - a.count() / 20000
     assert abs(frac - 0.2) < 0.01
+
+
+def test_salted_contract_join_equals_broadcast_join(spark, data_root):
+    from ledgerloom.sources import TableSet
+    from tests.helpers import same_rows
+
+    t = TableSet(spark, str(data_root / "odd"))
+    broadcast = pricing.match_rates(t.transactions, t.custom_pricing, t.default_pricing, AS_OF)
+    salted = pricing.match_rates(t.transactions, t.custom_pricing, t.default_pricing, AS_OF, contract_broadcast_rows=0)
+    assert same_rows(broadcast.collect(), salted.collect())
+
+
+def test_hot_keys_finds_the_heavy_merchant(spark):
+    from ledgerloom.operators import hot_keys
+
+    rows = [(1,)] * 400 + [(i,) for i in range(2, 602)] + [(None,)] * 500
+    df = spark.createDataFrame(rows, "customer_id bigint")
+    assert [r.customer_id for r in hot_keys(df, ["customer_id"], share=0.1).collect()] == [1]
