@@ -3,8 +3,8 @@
 Output tables live under one root folder, which should be shared storage on
 a cluster. The root is the session setting ``spark.ledgerloom.store.dir`` when
 given, else a ``ledgerloom`` folder inside the SQL warehouse. Each report's
-table is keyed by a short digest of the input folder, so runs over different
-inputs never overwrite each other.
+table is keyed by a short digest of the input folder and the library
+version, so runs over different inputs never overwrite each other.
 
 Lineage is cut with reliable checkpoints in ``spark.checkpoint.dir``; the
 setting is read from the session and only filled in (under the store root)
@@ -57,9 +57,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def input_tag(data_dir: str) -> str:
-    """Short stable digest of an input folder, used to key output tables."""
+    """Short stable digest of an input folder and the library version, used to key output tables.
+
+    Streams and keyed merges resume from their stored state; keying by
+    version keeps a new release from resuming state written by an older one.
+    """
+    from ledgerloom import __version__
+
     norm = os.path.normpath(str(data_dir))
-    return hashlib.sha1(norm.encode("utf-8")).hexdigest()[:12]
+    return hashlib.sha1(f"{norm}|{__version__}".encode("utf-8")).hexdigest()[:12]
 
 
 class Store:
