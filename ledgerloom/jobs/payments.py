@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.plans import payments as plan
 from ledgerloom.plans import segmentation as seg
 from ledgerloom.sources import Store, TableSet
+from ledgerloom.sources.csv import csv_scan
 
 CONTRIBUTION_SCHEMA = "customer_id bigint, months bigint, total_commission double, commission_per_month double, contribution double"
 
@@ -72,7 +73,7 @@ def customer_contribution_export(spark: SparkSession, data_dir: str) -> DataFram
     store = Store(spark, data_dir)
     contribution = plan.customer_contribution(_panel(spark, data_dir))
     path = store.write_csv(contribution.select("customer_id", "months", "total_commission", "commission_per_month", "contribution"), "customer_contribution")
-    return spark.read.schema(CONTRIBUTION_SCHEMA).option("header", True).csv(path)
+    return csv_scan(spark, path, CONTRIBUTION_SCHEMA)
 
 
 def commission_mix(spark: SparkSession, data_dir: str) -> DataFrame:

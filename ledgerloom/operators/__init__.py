@@ -9,6 +9,16 @@ from ledgerloom.operators.joins import (
     salted_interval_left_join,
 )
 from ledgerloom.operators.calendar import fill_periods, date_spine
+from ledgerloom.operators.frames import (
+    calendar_features,
+    distinct_values,
+    fill_measures,
+    fill_nulls_by_type,
+    metrics_to_rows,
+    predicate_counts,
+    preview,
+    slice_rows,
+)
 from ledgerloom.operators.stats import (
     exact_quantiles,
     equal_width_histogram,
@@ -18,6 +28,14 @@ from ledgerloom.operators.stats import (
 )
 
 __all__ = [
+    "calendar_features",
+    "distinct_values",
+    "fill_measures",
+    "fill_nulls_by_type",
+    "metrics_to_rows",
+    "predicate_counts",
+    "preview",
+    "slice_rows",
     "checked_broadcast",
     "date_spine",
     "equal_width_histogram",

@@ -107,14 +107,30 @@ def cancel_reason_shares(orders: DataFrame) -> DataFrame:
     return per.withColumn("share", share("cancellations", total)).withColumn("label", pct_label("share"))
 
 
+def cancellation_flags(orders: DataFrame, reason: str = RESTAURANT_REQUEST) -> DataFrame:
+    """Add 0/1 flags: ``is_cancelled`` (not delivered) and ``is_asked_to_cancel``
+    (reason equals ``reason`` after cleaning). The two flags are independent."""
+    wanted = clean_text(F.lit(reason), keep_dots=True)
+    return orders.withColumns(
+        {
+            "is_cancelled": F.when(~F.col("delivered"), 1).otherwise(0),
+            "is_asked_to_cancel": F.when(F.col("cancel_reason") == wanted, 1).otherwise(0),
+        }
+    )
+
+
 def restaurant_cancellations(orders: DataFrame, reason: str = RESTAURANT_REQUEST) -> DataFrame:
     """Per restaurant: orders, failures, failures it asked for, and comparison with its country."""
-    wanted = clean_text(F.lit(reason), keep_dots=True)
-    per = orders.groupBy("country", "restaurant_id", "restaurant_name").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.count_if(~F.col("delivered")).alias("cancelled"),
-        F.count_if(F.col("cancel_reason") == wanted).alias("asked_to_cancel"),
-    ).withColumn("share", share("asked_to_cancel", "cancelled"))
+    per = (
+        cancellation_flags(orders, reason)
+        .groupBy("country", "restaurant_id", "restaurant_name")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("is_cancelled").cast("long").alias("cancelled"),
+            F.sum("is_asked_to_cancel").cast("long").alias("asked_to_cancel"),
+        )
+        .withColumn("share", share("asked_to_cancel", "cancelled"))
+    )
     country = per.groupBy("country").agg(F.sum("orders").alias("_country_orders"), F.avg("share").alias("mean_share"))
     return per.join(country, "country").select(
         "country",

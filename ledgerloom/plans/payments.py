@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import month_start, ratio, share, whole_months_between
-from ledgerloom.operators import checked_broadcast, equal_width_histogram, exact_quantiles
+from ledgerloom.operators import checked_broadcast, equal_width_histogram, exact_quantiles, metrics_to_rows
 
 
 # ---------------------------------------------------------------- panel
@@ -207,8 +207,7 @@ KPI_METRICS = [
 
 def monthly_kpis_long(kpis: DataFrame) -> DataFrame:
     """The monthly KPI table as one row per month and metric."""
-    wide = kpis.select("payment_month", *[F.col(m).cast("double").alias(m) for m in KPI_METRICS])
-    return wide.unpivot(["payment_month"], KPI_METRICS, "metric", "value")
+    return metrics_to_rows(kpis, ["payment_month"], KPI_METRICS)
 
 
 def customer_contribution(panel: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.functions import clean_text, day_name, iso_week, pearson, pct_label, share, week_end, weekday_number
-from ledgerloom.operators import fill_periods, minmax_scale, trailing_mean
+from ledgerloom.operators import fill_nulls_by_type, fill_periods, minmax_scale, trailing_mean
 from ledgerloom.operators.stats import gaussian_kde
 
 TECHNICAL_CATEGORY = "Save me"
@@ -31,15 +31,8 @@ BLANK_LABEL = "(blank)"
 
 def prepare_retail(retail: DataFrame) -> DataFrame:
     """Clean every text column, zero-fill numbers, add calendar fields and unit economics."""
-    cols = []
-    for f in retail.schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.StringType):
-            c = clean_text(c)
-        elif isinstance(f.dataType, (T.DecimalType, T.IntegralType, T.FractionalType)):
-            c = F.coalesce(c, F.lit(0).cast(f.dataType))
-        cols.append(c.alias(f.name))
-    df = retail.select(*cols)
+    text = [f.name for f in retail.schema.fields if isinstance(f.dataType, T.StringType)]
+    df = fill_nulls_by_type(retail.withColumns({c: clean_text(c) for c in text}))
     price = F.col("price_before_discount_includ_vat_eur")
     discount = F.col("discount_value_eur")
     cogs = F.col("item_cogs_net_vat_eur")

@@ -99,9 +99,9 @@ class Store:
 
     def write_csv(self, df: DataFrame, name: str) -> str:
         """Replace CSV folder ``name`` (with a header row) by ``df``; returns its path."""
-        path = self.path(name)
-        df.write.mode("overwrite").option("header", True).csv(path)
-        return path
+        from ledgerloom.sources.csv import csv_sink
+
+        return csv_sink(df, self.path(name))
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
