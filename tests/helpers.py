@@ -25,19 +25,28 @@ def table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
 
 
 def normalise(value):
+    """Comparable form of a value: NaN as None, decimals as floats."""
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
+        return None if math.isnan(value) else value
     if isinstance(value, decimal.Decimal):
         return float(value)
     return value
 
 
+def _sort_key(row: tuple) -> tuple:
+    # Floats are rounded only to put rows in a stable order; values are compared unrounded.
+    return tuple(
+        (v is None, str(type(v)), float(f"{v:.6g}") if isinstance(v, float) else v) for v in row
+    )
+
+
 def sorted_rows(rows) -> list[tuple]:
     out = [tuple(normalise(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((v is None, str(type(v)), v) for v in r))
+    return sorted(out, key=_sort_key)
 
 
-def same_rows(a, b, rel: float = 1e-6) -> bool:
+def same_rows(a, b, rel: float = 1e-9) -> bool:
+    """Same multiset of rows; floats equal up to a relative ``rel`` (summation order may differ)."""
     a, b = sorted_rows(a), sorted_rows(b)
     if len(a) != len(b):
         return False
