@@ -38,9 +38,16 @@ def store_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder, set under the store root if missing."""
-    sc = spark.sparkContext
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's reliable checkpoint folder, set under the store root if missing.
+
+    Sessions without a local SparkContext (Spark Connect) use the folder the
+    server is configured with; ``None`` is returned then.
+    """
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return _conf(spark, "spark.checkpoint.dir")
     current = sc.getCheckpointDir()
     if current:
         return current
@@ -105,10 +112,17 @@ class Store:
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    try:
+        sc = spark.sparkContext
+        hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+        return bool(hpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hpath))
+    except Exception:
+        # No JVM handle (Spark Connect): a table exists when its files can be listed.
+        try:
+            spark.read.parquet(path).schema
+            return True
+        except Exception:
+            return False
 
 
 def key_bucket(key_cols: list[str], buckets: int) -> Column:
