@@ -150,7 +150,8 @@ def upsert_latest(
     spark = store.spark
     path = store.path(name)
     incoming = updates.withColumn("_bucket", key_bucket(key, buckets))
-    if store.exists(name):
+    table_exists = store.exists(name)
+    if table_exists:
         touched = incoming.select("_bucket").distinct()
         existing = spark.read.parquet(path).join(touched, "_bucket", "left_semi")
         combined = existing.unionByName(incoming)
@@ -165,8 +166,9 @@ def upsert_latest(
         .where("_rn = 1")
         .drop("_rn")
     )
-    # The merged rows are materialised first: the write below replaces the files they came from.
-    merged = cut_lineage(merged)
+    if table_exists:
+        # The merged rows are materialised first: the write below replaces the files they came from.
+        merged = cut_lineage(merged)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
