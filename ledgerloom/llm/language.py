@@ -34,7 +34,7 @@ def _log_frequencies(counts: dict[str, Counter], languages: list[str], least: in
     for own in counts.values():
         total.update(own)
     kept = [x for x, n in total.items() if n >= least]
-    table = np.array([[counts[lang][x] for lang in languages] for x in kept], dtype=float).reshape(-1, len(languages))
+    table = np.array([[counts[lang][x] for lang in languages] for x in kept], dtype=float).reshape(len(kept), len(languages))
     table = np.log((table + 0.1) / (table.sum(axis=0) + 0.1 * (len(kept) + 1)))
     return dict(zip(kept, table.tolist()))
 

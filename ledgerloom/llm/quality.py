@@ -97,6 +97,8 @@ def fit_quality(texts: list[str], good: list[bool]) -> QualityModel:
     dictionaries. The curve is fitted to differences under dictionaries built from the
     other half of the texts, since a dictionary flatters the texts that it was built from.
     """
+    if not texts:
+        return QualityModel(b"", b"")
     labels = np.array(good, dtype=bool)
 
     def dictionaries(rows: np.ndarray) -> tuple[bytes, bytes]:
@@ -110,7 +112,7 @@ def fit_quality(texts: list[str], good: list[bool]) -> QualityModel:
         model = QualityModel(*dictionaries(every[every % 2 != half]))
         for k in every[every % 2 == half]:
             differences[k] = model.difference(texts[k])
-    usual = float(differences.mean()) if len(texts) else 0.0
+    usual = float(differences.mean())
     return QualityModel(*dictionaries(every), *_logistic(differences, labels.astype(float)), usual)
 
 
