@@ -172,32 +172,6 @@ def _batches(texts: pd.Series, most_chars: int) -> Iterator[list[str]]:
         yield held
 
 
-def _encoded(vocabulary: Vocabulary, batches: Iterator[pd.Series], most_chars: int, most_words: int):
-    known: dict[str, bytes] = {}
-    for texts in batches:
-        found = []
-        for some in _batches(texts, most_chars):
-            if len(known) > most_words:
-                known.clear()
-            found.append(vocabulary.encode(some, known))
-        yield chain.from_iterable(found)
-
-
-def token_ids(text: Column | str, vocabulary: Vocabulary, most_chars: int = 2_000_000, most_words: int = 500_000) -> Column:
-    """Token ids of a text column, as an array; null texts give an empty one.
-
-    Merges run over about ``most_chars`` characters at once, and a task remembers at most
-    about ``most_words`` words; neither changes the result.
-    """
-
-    @F.pandas_udf("array<int>")
-    def column(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for encoded in _encoded(vocabulary, batches, most_chars, most_words):
-            yield pd.Series([ids.astype("int32") for ids in encoded], dtype=object)
-
-    return column(text)
-
-
 def decoded(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """Bytes that an array of token ids stands for."""
 
@@ -209,25 +183,40 @@ def decoded(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return column(ids)
 
 
-def token_digests(text: Column | str, vocabulary: Vocabulary, most_chars: int = 2_000_000, most_words: int = 500_000) -> Column:
-    """Encode a text column, decode the ids again, and return a digest of both.
+def encoded(
+    text: Column | str,
+    vocabulary: Vocabulary,
+    keep_ids: bool = True,
+    most_chars: int = 500_000,
+    most_words: int = 200_000,
+) -> Column:
+    """Encode a text column, and decode the ids again to check them.
 
-    A struct of ``n_tokens``, ``ids_sha256`` (of the ids as little-endian unsigned 32-bit
-    integers) and ``decoded_sha256``, for checking stored tokens without keeping them.
-    Null texts count as empty.
+    A struct of ``token_ids``, ``n_tokens``, ``ids_sha256`` (of the ids as little-endian
+    unsigned 32-bit integers) and ``decoded_sha256`` (of the decoded bytes). Without
+    ``keep_ids`` the first is left out. Null texts count as empty.
+
+    Merges run over about ``most_chars`` characters at once, and a task remembers about
+    ``most_words`` words at most; neither changes the result.
     """
+    fields = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+
+    def row(ids: np.ndarray) -> tuple:
+        digests = (hashlib.sha256(x).hexdigest() for x in (ids.tobytes(), vocabulary.decode(ids)))
+        return (*([ids.astype("int32")] if keep_ids else []), len(ids), *digests)
 
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    @F.pandas_udf(f"token_ids array<int>, {fields}" if keep_ids else fields)
     def column(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for encoded in _encoded(vocabulary, batches, most_chars, most_words):
-            rows = [
-                (
-                    len(ids),
-                    hashlib.sha256(ids.tobytes()).hexdigest(),
-                    hashlib.sha256(vocabulary.decode(ids)).hexdigest(),
-                )
-                for ids in encoded
-            ]
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        known: dict[str, bytes] = {}
+        names = ["token_ids"] * keep_ids + ["n_tokens", "ids_sha256", "decoded_sha256"]
+        for texts in batches:
+            if not len(texts):
+                yield pd.DataFrame(columns=names)
+            for some in _batches(texts, most_chars):
+                if len(known) > most_words:
+                    known.clear()
+                    vocabulary._pairs.clear()
+                # Passed on bit by bit, so that a task never holds the tokens of a whole batch.
+                yield pd.DataFrame(list(map(row, vocabulary.encode(some, known))), columns=names)
 
     return column(text)

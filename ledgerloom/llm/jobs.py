@@ -49,7 +49,7 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and digests of every document's tokens, and a digest of the text decoded from them."""
     vocabulary = bpe.Vocabulary(bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS)))
-    encoded = bpe.token_digests("text", vocabulary).alias("tokens")
+    encoded = bpe.encoded("text", vocabulary, keep_ids=False).alias("tokens")
     return read(spark, data_dir, "documents").select("doc_id", encoded).select("doc_id", "tokens.*")
 
 

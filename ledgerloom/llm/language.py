@@ -12,6 +12,8 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.frames import stored
+
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 #: Letter sequences for words that weren't learned, tried from the longest.
 GRAM_SIZES = (5, 4, 3, 2, 1)
@@ -81,7 +83,7 @@ class LanguageModel:
 class Evidence:
     """Evidence of the words met so far, kept for the next texts."""
 
-    def __init__(self, most_words: int = 500_000):
+    def __init__(self, most_words: int = 200_000):
         self.most_words = most_words
         self.place: dict[str, int] = {}
         self.values = array("d")
@@ -111,7 +113,8 @@ def train_language(docs: DataFrame, sample_rows: int = 500, sample_chars: int =
     chosen = (
         known.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_rows)
     )
-    rows = known.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select(
+    # Stored, so that the planner knows how small it is and needn't shuffle the texts.
+    rows = known.join(stored(chosen.select("doc_id").distinct()), "doc_id", "left_semi").select(
         "lang", F.substring("text", 1, sample_chars).alias("text")
     )
     texts: dict[str, list[str]] = defaultdict(list)
@@ -133,4 +136,5 @@ def language(text: Column | str, model: LanguageModel) -> Column:
         for texts in batches:
             yield pd.DataFrame([model.predict(t, seen) for t in texts], columns=["lang", "score"])
 
-    return column(text)
+    # Else a filter on the result would have Spark work it out twice.
+    return column.asNondeterministic()(text)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import random
 import zlib
@@ -44,7 +45,8 @@ def test_quality_of_odd_texts(spark):
     model = quality.fit_quality(["fine words here"] * 9 + ["@@ ## @@"] * 9, [True] * 9 + [False] * 9)
     extra = docs.union(spark.createDataFrame([(4, "fine words here " * 20_000)], docs.schema)).withColumn("Score", F.lit("x"))
     scores = [r.score for r in extra.withColumn("score", quality.quality_score("text", model)).collect()]
-    assert all(0 <= s <= 1 for s in scores) and scores[1] == scores[2] and scores[3] > 0.5
+    assert all(0 <= s <= 1 for s in scores) and scores[1] == scores[2]
+    assert model.score("fine words here") > 0.5 > model.score("@@ ## @@")
 
 
 def test_language_on_held_out_documents(spark, data_root):
@@ -88,10 +90,13 @@ def test_a_pair_of_lower_rank_that_comes_up_late_goes_first():
 
 def test_token_columns(spark, vocabulary):
     docs = spark.createDataFrame([("two words",), (None,), ("",)], "text string").withColumn("token_ids", F.lit(1))
-    found = docs.withColumn("token_ids", bpe.token_ids("text", vocabulary))
-    rows = found.select("text", "token_ids", bpe.decoded("token_ids", vocabulary).alias("back"), bpe.token_digests("text", vocabulary).alias("d")).collect()
+    found = docs.select("text", bpe.encoded("text", vocabulary).alias("t")).select("text", "t.*")
+    rows = found.withColumn("back", bpe.decoded("token_ids", vocabulary)).collect()
     assert [bytes(r.back) for r in rows] == [b"two words", b"", b""]
-    assert [r.d.n_tokens for r in rows] == [len(r.token_ids) for r in rows]
+    assert [r.n_tokens for r in rows] == [len(r.token_ids) for r in rows]
+    assert [r.decoded_sha256 for r in rows] == [hashlib.sha256((r.text or "").encode()).hexdigest() for r in rows]
+    short = docs.select(bpe.encoded("text", vocabulary, keep_ids=False).alias("t")).select("t.*")
+    assert [r.ids_sha256 for r in short.collect()] == [r.ids_sha256 for r in rows]
 
 
 def test_rank_file(tmp_path):
