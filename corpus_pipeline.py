@@ -44,9 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives the text again."""
     vocabulary = bpe.Vocabulary(bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS)))
-    tokens = docs.withColumn("token_ids", bpe.token_ids("text", vocabulary))
-    same = bpe.decoded("token_ids", vocabulary) == F.coalesce("text", F.lit("")).cast("binary")
-    return tokens.select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", same.alias("round_trip"))
+    tokens = docs.withColumn("tokens", bpe.encoded("text", vocabulary))
+    same = F.col("tokens.decoded_sha256") == F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    return tokens.select("doc_id", "lang", "source", "tokens.n_tokens", "tokens.token_ids", same.alias("round_trip"))
 
 
 STAGES = [
