@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.plans import quality as plan
 from ledgerloom.plans.pricing import valid_payments
 from ledgerloom.sources import TableSet
+from ledgerloom.sources.tables import table_path
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +46,9 @@ def missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalised headers of the shop and order tables."""
-    t = TableSet(spark, data_dir)
-    return plan.normalize_column_names(spark, {"retail": (t.retail, False), "deliveries": (t.deliveries, True)})
+    """Normalised headers of the shop and order tables, as their files have them."""
+    found = {name: spark.read.parquet(table_path(data_dir, name)) for name in ("retail", "deliveries")}
+    return plan.normalize_column_names(spark, {"retail": (found["retail"], False), "deliveries": (found["deliveries"], True)})
 
 
 def activation_date_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:

@@ -96,7 +96,8 @@ def weekly_category_shares(df: DataFrame, category: str, metrics: list[str]) ->
         "category",
         "week_end",
         *metrics,
-        *[f"{m}_total" for m in metrics],
+        # A week without any row has sums of 0.
+        *[F.coalesce(f"{m}_total", F.lit(0)).cast(totals.schema[f"{m}_total"].dataType).alias(f"{m}_total") for m in metrics],
         *[share(m, f"{m}_total").alias(f"{m}_pct") for m in metrics],
         iso_week("week_end").alias("iso_week"),
     )

@@ -28,7 +28,7 @@ filled AS (
     SELECT cal.category, cal.week_end, coalesce(wk.waste_num_of_items, 0)::BIGINT AS waste_num_of_items, coalesce(wk.waste_cogs, 0)::DECIMAL(38,2) AS waste_cogs
     FROM cal LEFT JOIN wk USING (category, week_end)
 )
-SELECT f.category, f.week_end, f.waste_num_of_items, f.waste_cogs, tot.t1 AS waste_num_of_items_total, tot.t2 AS waste_cogs_total,
+SELECT f.category, f.week_end, f.waste_num_of_items, f.waste_cogs, coalesce(tot.t1, 0) AS waste_num_of_items_total, coalesce(tot.t2, 0) AS waste_cogs_total,
        100.0 * f.waste_num_of_items::DOUBLE / nullif(tot.t1::DOUBLE, 0) AS waste_num_of_items_pct,
        100.0 * f.waste_cogs::DOUBLE / nullif(tot.t2::DOUBLE, 0) AS waste_cogs_pct,
        weekofyear(f.week_end)::INTEGER AS iso_week

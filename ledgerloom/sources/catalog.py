@@ -9,13 +9,13 @@ from ledgerloom.sources.tables import SCHEMAS, table_path
 
 
 def typed(df: DataFrame, name: str) -> DataFrame:
-    """Cast ``df`` to the declared schema of ``name``; a value that does not fit fails the job."""
+    """Cast ``df`` to the declared schema of ``name``; a value that the type cannot hold unaltered fails the job."""
     cols = []
     for field in SCHEMAS[name].fields:
         raw = F.col(field.name)
         cast = raw.try_cast(field.dataType)
         checked = F.when(
-            raw.isNotNull() & cast.isNull(),
+            raw.isNotNull() & (cast.isNull() | (cast.cast(df.schema[field.name].dataType) != raw)),
             F.raise_error(F.concat(F.lit(f"{name}.{field.name}: value does not fit {field.dataType.simpleString()}: "), raw.cast("string"))),
         ).otherwise(cast)
         cols.append(checked.cast(field.dataType).alias(field.name))
