@@ -9,6 +9,9 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.frames import stored
+from ledgerloom.llm.webtext import STOP_WORDS
+
 #: Notices by which licences are recognised, as their publishers word them.
 NOTICES = (
     ("MIT", "Released under the MIT License."),
@@ -33,22 +36,23 @@ LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying|notice)[^/]*$"
 
 
 def terms(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda word: word != "")
+    """Words of a passage without function words."""
+    return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda word: ~word.isin("", *sorted(STOP_WORDS)))
 
 
 def telling_words() -> list[str]:
     """Words without one of which no passage can be similar enough to a notice.
 
     What a notice shares with a passage bounds their cosine. So of each notice the
-    weightiest words are taken until the rest alone stays below the least cosine.
+    words are taken, those of many notices first, until the rest alone stays below the least cosine.
     """
-    counts = [Counter(re.findall("[a-z0-9]+", text.lower())) for _, text in NOTICES]
+    counts = [Counter(w for w in re.findall("[a-z0-9]+", text.lower()) if w not in STOP_WORDS) for _, text in NOTICES]
     seen = Counter(word for own in counts for word in own)
     chosen: set[str] = set()
     for own in counts:
         weight = {w: (n * (math.log((1 + len(counts)) / (1 + seen[w])) + 1)) ** 2 for w, n in own.items()}
         rest = sum(v for w, v in weight.items() if w not in chosen)
-        for word in sorted(weight, key=lambda w: (seen[w] < 2, -weight[w], w)):
+        for word in sorted(weight, key=lambda w: (-seen[w], w)):
             if rest < 0.99 * LEAST_COSINE**2 * sum(weight.values()):
                 break
             if word not in chosen:
@@ -146,7 +150,7 @@ def scan_licenses(files: DataFrame) -> DataFrame:
     Null texts hold no notice; a null path has no licence. Repeated rows stay; an empty
     table gives an empty result. Other columns are not looked at.
     """
-    own = own_licenses(files)
+    own = stored(own_licenses(files))
     placed = files.select("path", folder(F.col("path")).alias("folder"))
     passed_on = folder_licenses(placed.where("folder is not null").select("folder").distinct(), own)
     named = own.select("path", F.struct("license", "score").alias("own"))
