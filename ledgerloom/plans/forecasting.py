@@ -1,20 +1,20 @@
 """Order forecasts: a pooled linear model per restaurant-day, straight-line
 trends per country and weekday, and a quadratic curve per country.
 
-Models are fitted by Spark: MLlib for the pooled model, grouped sums of
-products for the per-group least squares, so only coefficients (one row per
-group) are ever small enough to matter, and nothing is collected.
+Models are fitted from grouped sums of products. Only the pooled model's sums
+for countries and calendar numbers reach the driver, a few rows at any size.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import weekday_number
+from ledgerloom.sources.store import cut_lineage
 
 HORIZON = 31
 CALENDAR = ["day_of_month", "month_number", "weekday"]
@@ -53,40 +53,97 @@ def train_test_split(df: DataFrame, keys: list[str], test_size: float = 0.2, see
     return df.withColumn("is_train", u >= F.lit(float(test_size)))
 
 
-def pooled_model() -> Pipeline:
-    """Indicators for country and restaurant (unseen values all zero) plus calendar numbers,
-    then ordinary least squares with an intercept."""
-    country_idx = StringIndexer(inputCol="country_key", outputCol="country_idx", handleInvalid="keep")
-    rest_idx = StringIndexer(inputCol="restaurant_key", outputCol="restaurant_idx", handleInvalid="keep")
-    # dropLast removes the slot reserved for unseen values, so unseen values encode as all zeros.
-    onehot = OneHotEncoder(
-        inputCols=["country_idx", "restaurant_idx"], outputCols=["country_vec", "restaurant_vec"], dropLast=True
+def _cells() -> Column:
+    """A row's features and its label as named numbers; the country is one feature of value 1."""
+    country = F.struct(_country_feature().alias("name"), F.lit(1.0).alias("x"))
+    numbers = (F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("x")) for c in [*CALENDAR, "orders"])
+    return F.array(country, *numbers)
+
+
+def _country_feature() -> Column:
+    return F.concat(F.lit("country:"), F.coalesce("country", F.lit("")))
+
+
+def _products(rows: DataFrame, over: Column) -> dict[tuple[str, str], float]:
+    """Sum of ``x * y / over`` for every two cells of a row, by their names."""
+    pairs = rows.select("cells", over.alias("over"), F.inline("cells").alias("a", "x")).select(
+        "a", "x", "over", F.inline("cells").alias("b", "y")
     )
-    assemble = VectorAssembler(inputCols=["country_vec", "restaurant_vec", *CALENDAR], outputCol="features")
-    lr = LinearRegression(featuresCol="features", labelCol="label", predictionCol="prediction", solver="normal", regParam=0.0)
-    return Pipeline(stages=[country_idx, rest_idx, onehot, assemble, lr])
+    summed = pairs.groupBy("a", "b").agg(F.sum(F.col("x") * F.col("y") / F.col("over")).alias("p"))
+    # One row for every two features: countries and three calendar numbers.
+    return {(r.a, r.b): r.p for r in summed.collect()}
 
 
-def _features(df: DataFrame) -> DataFrame:
-    # Category labels are prefixed: an empty country (from a missing value) is still a valid level.
-    return df.withColumns(
-        {
-            "country_key": F.concat(F.lit("country:"), F.coalesce("country", F.lit(""))),
-            "restaurant_key": F.concat(F.lit("restaurant:"), F.col("restaurant_id").cast("string")),
-        }
+@dataclass(frozen=True)
+class PooledModel:
+    """Weights of countries and calendar numbers, and a level for each restaurant and country."""
+
+    weights: dict[str, float]
+    restaurants: DataFrame  # known_restaurant, level
+    countries: DataFrame  # known_country, country_level
+
+
+def fit_pooled_model(train: DataFrame) -> PooledModel:
+    """Least squares of ``orders`` on indicators for country and restaurant and calendar numbers.
+
+    Restaurants can be very many, so their indicators are not part of the equation that
+    is solved. Taking each restaurant's means from the other features and the label
+    gives the same weights, from sums by restaurant. Its level then is what the weights leave of its mean
+    orders. Features that the restaurants' levels explain in full get weight 0.
+    """
+    rows = train.select("country", "restaurant_id", _cells().alias("cells"))
+    sums = (
+        rows.select("restaurant_id", F.inline("cells"))
+        .groupBy("restaurant_id", "name")
+        .agg(F.sum("x").alias("x"), F.count(F.lit(1)).alias("rows"))
+        .groupBy("restaurant_id")
+        .agg(F.max("rows").alias("n"), F.collect_list(F.struct("name", "x")).alias("cells"))
+    )
+    sums = cut_lineage(sums)
+    total, between = _products(rows, F.lit(1.0)), _products(sums, F.col("n"))
+    weights = dict.fromkeys(CALENDAR, 0.0)
+    names = sorted({a for a, _ in total} - {"orders"})
+    if names:
+        def within(a: str, b: str) -> float:
+            return total.get((a, b), 0.0) - between.get((a, b), 0.0)
+
+        scale = np.sqrt([total[a, a] for a in names])
+        matrix = np.array([[within(a, b) for b in names] for a in names]) / np.outer(scale, scale)
+        answer = np.array([within(a, "orders") for a in names]) / scale
+        solved = np.linalg.pinv(matrix, rcond=1e-10, hermitian=True) @ answer / scale
+        weights |= dict(zip(names, solved.tolist()))
+    left = F.aggregate(
+        "cells", F.lit(0.0), lambda sum_, c: sum_ + c["x"] * F.when(c["name"] == "orders", 1.0).otherwise(-_weight(weights, c["name"]))
     )
+    levels = sums.select(F.col("restaurant_id").alias("known_restaurant"), (left / F.col("n")).alias("level"))
+    met = rows.select("country", "restaurant_id").distinct()
+    countries = (
+        met.join(levels, F.col("restaurant_id").eqNullSafe(F.col("known_restaurant")))
+        .groupBy(F.col("country").alias("known_country"))
+        .agg(F.avg("level").alias("country_level"))
+    )
+    return PooledModel(weights, levels, countries)
+
 
+def _weight(weights: dict[str, float], name: Column) -> Column:
+    known = F.create_map(*(F.lit(x) for item in weights.items() for x in item))
+    return F.coalesce(F.try_element_at(known, name), F.lit(0.0))
 
-def fit_pooled_model(train: DataFrame) -> PipelineModel:
-    """Fit the pooled model on restaurant-day rows with calendar fields and ``orders``."""
-    data = _features(train).withColumn("label", F.col("orders").cast("double"))
-    return pooled_model().fit(data)
 
+def score(model: PooledModel, df: DataFrame) -> DataFrame:
+    """Add ``predicted`` from the pooled model (not clipped).
 
-def score(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Add ``predicted`` from the pooled model (not clipped)."""
-    return model.transform(_features(df)).withColumnRenamed("prediction", "predicted").drop(
-        "country_key", "restaurant_key", "country_idx", "restaurant_idx", "country_vec", "restaurant_vec", "features", "label"
+    A restaurant without training rows counts as an average one of its country, or of all
+    where the country has none either; an unseen country has weight 0.
+    """
+    level = F.coalesce("level", "country_level", model.restaurants.select(F.avg("level")).scalar())
+    predicted = level + _weight(model.weights, _country_feature())
+    for c in CALENDAR:
+        predicted = predicted + F.col(c) * F.lit(model.weights[c])
+    return (
+        df.join(model.restaurants, F.col("restaurant_id").eqNullSafe(F.col("known_restaurant")), "left")
+        .join(model.countries, F.col("country").eqNullSafe(F.col("known_country")), "left")
+        .select(*(df[c] for c in df.columns), predicted.alias("predicted"))
     )
 
 
@@ -106,9 +163,8 @@ def restaurant_order_forecast(daily: DataFrame, horizon: int = HORIZON, test_siz
     hold-out error of the model.
     """
     keys = ["date", "country", "restaurant_id"]
-    # The restaurant-day table (restaurants x days) is reused by the indexers,
-    # the fit, the hold-out score and the grid: keep it in executor memory.
-    split = train_test_split(with_calendar(daily), keys, test_size, seed).persist()
+    # The fit, the hold-out score and the grid all read the restaurant-day table.
+    split = cut_lineage(train_test_split(with_calendar(daily), keys, test_size, seed))
     model = fit_pooled_model(split.where("is_train"))
     holdout = rmse(score(model, split.where(~F.col("is_train"))))
     grid = score(model, forecast_grid(split, ["country", "restaurant_id"], horizon))

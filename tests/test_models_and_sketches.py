@@ -79,6 +79,29 @@ def test_pooled_forecast_recovers_a_planted_linear_relation(spark):
     assert series.where("is_forecast").count() == 4 * 31
 
 
+def test_pooled_forecast_handles_ten_thousand_restaurants(spark):
+    # Odd restaurants also have days without a country, which take two orders less.
+    days = F.explode(F.sequence(F.lit(dt.date(2024, 1, 28)), F.lit(dt.date(2024, 2, 8)))).alias("date")
+    daily = spark.range(10_000).select(F.col("id").alias("restaurant_id"), days).withColumn(
+        "country", F.when((F.col("restaurant_id") % 2 == 0) | (F.dayofmonth("date") % 3 > 0), F.lit("A"))
+    )
+    orders = F.col("restaurant_id") % 97 + 3 * F.dayofmonth("date") + 40 * F.month("date") + F.weekday("date") - F.when(F.col("country").isNull(), 2).otherwise(0)
+    series, holdout = forecasting.restaurant_order_forecast(daily.withColumn("orders", orders.cast("long")), horizon=2)
+    assert holdout.first().rmse < 1e-6
+    future = series.where("is_forecast").agg(F.count("*").alias("rows"), F.max(F.abs(F.col("predicted") - orders)).alias("off")).first()
+    assert future.rows == 2 * 15_000 and future.off < 1e-6
+
+
+def test_restaurant_without_training_rows_counts_as_average_of_its_country(spark):
+    day = dt.date(2024, 1, 1)
+    rows = [(day, "A", 1, 4), (day, "A", 2, 8), (day, "B", 3, 30)]
+    schema = "date date, country string, restaurant_id bigint, orders bigint"
+    model = forecasting.fit_pooled_model(forecasting.with_calendar(spark.createDataFrame(rows, schema)))
+    asked = spark.createDataFrame([(day, "A", 9, 0), (day, "C", 9, 0), (day, "B", 3, 0)], schema)
+    got = {r.country: r.predicted for r in forecasting.score(model, forecasting.with_calendar(asked)).collect()}
+    assert got == pytest.approx({"A": 6.0, "B": 30.0, "C": 14.0})
+
+
 def test_cluster_sizes_and_members_agree(spark):
     rng = np.random.default_rng(5)
     pts = np.vstack([c + rng.normal(scale=0.2, size=(n, 2)) for c, n in (((0, 0), 50), ((6, 6), 30), ((0, 9), 20))])
