@@ -15,4 +15,4 @@ The package is organised by layer:
   table the report maintains.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

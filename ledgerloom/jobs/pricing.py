@@ -27,8 +27,9 @@ def effective_rates(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
 def payment_fees_latest(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """One fee per payment, merged into the fee table keyed by ``payment_id``.
 
-    A re-sent payment replaces its earlier fee row (the later ``received_at``
-    wins); rerunning on the same input leaves the table unchanged.
+    A re-sent payment replaces its earlier fee row (the later ``received_at`` wins), and so
+    does a newer run with other rates or another ``as_of``; rerunning on the same input
+    leaves the table unchanged.
     """
     t = TableSet(spark, data_dir)
     fees = plan.payment_fees_latest(t.transactions, t.custom_pricing, t.default_pricing, as_of, keep_received_at=True)
@@ -37,7 +38,7 @@ def payment_fees_latest(spark: SparkSession, data_dir: str, as_of=None) -> DataF
         "payment_fees_latest",
         fees,
         key=["payment_id"],
-        order_by=[F.col("received_at").desc(), F.col("total_fee").desc()],
+        order_by=[F.col("received_at").desc()],
     )
     return table.select(*plan.FEE_COLUMNS)
 

@@ -10,10 +10,11 @@ from ledgerloom.streaming import feeds
 
 
 def streaming_payment_fees(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Current fee per payment, upserted from the payment feed read as a stream."""
+    """Current fee per payment from the payment feed read as a stream; each ``as_of`` has its own stream."""
     t = TableSet(spark, data_dir)
+    name = "streaming_payment_fees" + (f"_{as_of}" if as_of else "")
     return feeds.stream_payment_fees(
-        spark, table_glob(data_dir, "transactions"), t.custom_pricing, t.default_pricing, Store(spark, data_dir), as_of
+        spark, table_glob(data_dir, "transactions"), t.custom_pricing, t.default_pricing, Store(spark, data_dir), as_of, name
     )
 
 

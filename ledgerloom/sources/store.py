@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 STORE_CONF = "spark.ledgerloom.store.dir"
 
@@ -130,49 +132,41 @@ def key_bucket(key_cols: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in key_cols]), F.lit(buckets)).cast("int")
 
 
+#: Partition column that numbers the merges of a keyed table.
+MERGE = "merge_batch"
+
+
+def add_rows(store: Store, name: str, rows: DataFrame, batch: int | None = None) -> None:
+    """Write ``rows`` to table ``name`` as a batch of their own, which touches no other.
+
+    Writing a batch of the same number again replaces it, so a stopped stream can repeat
+    its last batch. Without a number the batch gets the current time, so it is the newest.
+    """
+    number = time.time_ns() if batch is None else batch
+    rows.write.mode("overwrite").parquet(f"{store.path(name)}/{MERGE}={number}")
+
+
+def latest_rows(rows: DataFrame, key: list[str], order_by: list[Column]) -> DataFrame:
+    """The row of each key that sorts first by ``order_by``; of equals, the one merged last."""
+    w = Window.partitionBy(*key).orderBy(*order_by, F.col(MERGE).desc())
+    return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", MERGE)
+
+
 def upsert_latest(
-    store: Store,
-    name: str,
-    updates: DataFrame,
-    key: list[str],
-    order_by: list[Column],
-    buckets: int = 32,
+    store: Store, name: str, updates: DataFrame, key: list[str], order_by: list[Column], batch: int | None = None
 ) -> DataFrame:
-    """Merge ``updates`` into keyed table ``name``, keeping the latest row per key.
-
-    The table is partitioned by a hash bucket of the key. Only the buckets
-    that ``updates`` touches are read, merged and rewritten (dynamic partition
-    overwrite); the rest of the table is not read. Within a key the row that
-    sorts first by ``order_by`` wins, so merging is order-independent and
-    re-applying the same updates leaves the table unchanged. Updates with a
-    NULL key component are kept as their own key.
+    """Merge ``updates`` into keyed table ``name`` and return the latest row per key.
+
+    Merges only add files, and the rows that count are chosen on reading, so a stop halfway
+    loses nothing that was there. Within a key the row that sorts first by ``order_by``
+    wins, then the one merged last. Without a ``batch`` number, rows that the table
+    already has are not written again. NULL key components are a key of their own.
     """
-    spark = store.spark
     path = store.path(name)
-    incoming = updates.withColumn("_bucket", key_bucket(key, buckets))
-    table_exists = store.exists(name)
-    if table_exists:
-        touched = incoming.select("_bucket").distinct()
-        existing = spark.read.parquet(path).join(touched, "_bucket", "left_semi")
-        combined = existing.unionByName(incoming)
-    else:
-        combined = incoming
-    # One shuffle on the bucket serves both the per-key window and the write:
-    # every bucket is merged and written by a single task, as one file.
-    w = Window.partitionBy("_bucket", *key).orderBy(*order_by)
-    merged = (
-        combined.repartition("_bucket")
-        .withColumn("_rn", F.row_number().over(w))
-        .where("_rn = 1")
-        .drop("_rn")
-    )
-    if table_exists:
-        # The merged rows are materialised first: the write below replaces the files they came from.
-        merged = cut_lineage(merged)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(path)
-    )
-    return spark.read.parquet(path).drop("_bucket")
+    # The schema is given, since a first merge that was stopped leaves a folder without files.
+    schema = T.StructType([*updates.schema.fields, T.StructField(MERGE, T.LongType())])
+    if batch is None and store.exists(name):
+        stored = store.spark.read.schema(schema).parquet(path)
+        updates = updates.subtract(latest_rows(stored, key, order_by))
+    add_rows(store, name, updates, batch)
+    return latest_rows(store.spark.read.schema(schema).parquet(path), key, order_by)

@@ -3,14 +3,14 @@ and the incrementally maintained payments panel."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import clean_text, month_start
 from ledgerloom.plans import payments as panel_plan
 from ledgerloom.plans import pricing
-from ledgerloom.sources import Store, cut_lineage, upsert_latest
-from ledgerloom.sources.store import key_bucket
+from ledgerloom.sources import Store, cut_lineage
+from ledgerloom.sources.store import MERGE, add_rows, key_bucket, latest_rows
 from ledgerloom.sources.tables import SCHEMAS
 
 
@@ -42,18 +42,18 @@ def stream_payment_fees(
 ) -> DataFrame:
     """Keep one current fee per payment while the payment feed streams in.
 
-    Each micro-batch prices its rows against the static rate tables and is
-    upserted into the fee table keyed by ``payment_id``; the row with the
-    latest ``received_at`` wins, so corrections replace earlier fees in any
-    arrival order and identical repeats change nothing.
+    Each micro-batch prices its rows against the static rate tables and adds them to the
+    fee table as a batch of its own. On reading, the row with the latest ``received_at``
+    of each ``payment_id`` counts, so corrections replace earlier fees in any arrival
+    order and identical repeats change nothing.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         fees = pricing.payment_fees_latest(batch, custom, default, as_of, keep_received_at=True)
-        upsert_latest(store, name, fees, ["payment_id"], [F.col("received_at").desc(), F.col("total_fee").desc()])
+        add_rows(store, name, fees, batch_id)
 
     _run(table_stream(spark, source, "transactions"), store, name, merge)
-    return store.read(name).select(*pricing.FEE_COLUMNS)
+    return latest_rows(store.read(name), ["payment_id"], [F.col("received_at").desc()]).select(*pricing.FEE_COLUMNS)
 
 
 # ------------------------------------------------------------- daily volume
@@ -67,50 +67,59 @@ def is_on_time(days: int = ON_TIME_DAYS):
 
 
 def stream_daily_volume(
-    spark: SparkSession, source: str, store: Store, name: str = "streaming_daily_volume"
+    spark: SparkSession, source: str, store: Store, name: str = "streaming_daily_volume", files_per_batch: int | None = None
 ) -> DataFrame:
     """Daily payment totals per method from on-time rows; late rows go to their own table.
 
-    Per batch: late rows are written unchanged under the batch's id (a replay
-    overwrites the same folder); on-time rows are upserted per ``payment_id``
-    (latest on-time row wins); then only the months this batch touched are
-    re-aggregated and their partitions replaced. A late row never reaches
-    the daily table, so a closed day does not change.
+    A day closes once a row has been read that is too late for it, or the feed ends. Each batch
+    publishes the days that it closes, and once more those closed days that its rows
+    changed, including the days from which it moved a payment. All tables grow by whole
+    batches, so a stop at any point loses nothing and a repeated batch changes nothing.
     """
-    late_root = store.path(name + "_late")
-    current = name + "_current"
+    current, late = name + "_current", name + "_late"
+    closes = F.date_add("payment_date", ON_TIME_DAYS).cast("timestamp_ntz")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = cut_lineage(batch.withColumn("_on_time", is_on_time()))
-        batch.where(~F.col("_on_time")).drop("_on_time").write.mode("overwrite").parquet(
-            f"{late_root}/batch_id={batch_id}"
-        )
-        on_time = batch.where("_on_time").drop("_on_time")
-        rows = upsert_latest(store, current, on_time, ["payment_id"], [F.col("received_at").desc(), F.col("total_volume").desc()])
-        months = on_time.select(month_start("payment_date").alias("_month")).distinct()
+    def publish(days: DataFrame) -> None:
+        rows = latest_rows(store.read(current), ["payment_id"], [F.col("received_at").desc(), F.col("total_volume").desc()])
         totals = (
-            rows.withColumn("_month", month_start("payment_date"))
-            .join(months, "_month", "left_semi")
-            .groupBy("_month", "payment_date", "payment_method_id")
-            .agg(F.count(F.lit(1)).alias("payments"), F.sum("total_volume").cast("decimal(20,2)").alias("volume"))
-        )
-        (
-            totals.repartition("_month")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_month")
-            .parquet(store.path(name))
+            days.join(rows.withColumn("counted", F.lit(1)), "payment_date", "left")
+            .groupBy("payment_date", "payment_method_id")
+            .agg(F.count("counted").alias("payments"), F.sum("total_volume").cast("decimal(20,2)").alias("volume"))
         )
+        add_rows(store, name, totals)
 
-    _run(table_stream(spark, source, "transactions"), store, name, merge)
-    if not store.exists(name):
+    def newest(before: int | None = None) -> Column:
+        """Latest ``received_at`` read so far, or before a batch."""
+        read = store.read(current).select("received_at", MERGE).union(store.read(late).select("received_at", MERGE))
+        return (read if before is None else read.where(F.col(MERGE) < before)).select(F.max("received_at")).scalar()
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = cut_lineage(batch.withColumn("_on_time", is_on_time()))
+        on_time = batch.where("_on_time").drop("_on_time")
+        add_rows(store, late, batch.where(~F.col("_on_time")).drop("_on_time"), batch_id)
+        add_rows(store, current, on_time, batch_id)
+        rows = store.read(current)
+        changed = rows.join(on_time.select("payment_id").distinct(), "payment_id", "left_semi").select("payment_date")
+        closing = rows.select("payment_date").where(F.coalesce(closes > newest(before=batch_id), F.lit(True)))
+        publish(changed.union(closing).distinct().where(closes <= newest()))
+
+    _run(table_stream(spark, source, "transactions", files_per_batch), store, name, merge)
+    if not store.exists(current):
         return spark.createDataFrame([], "payment_date date, payment_method_id int, payments bigint, volume decimal(20,2)")
-    return store.read(name).select("payment_date", "payment_method_id", "payments", "volume")
+    publish(store.read(current).select("payment_date").distinct().where(closes > newest()))
+    return published_days(store, name)
+
+
+def published_days(store: Store, name: str = "streaming_daily_volume") -> DataFrame:
+    """Totals of each day as published last; days that lost all their payments are left out."""
+    last = F.max(MERGE).over(Window.partitionBy("payment_date"))
+    found = store.read(name).withColumn("last", last).where((F.col(MERGE) == F.col("last")) & (F.col("payments") > 0))
+    return found.select("payment_date", "payment_method_id", "payments", "volume")
 
 
 def late_rows(spark: SparkSession, store: Store, name: str = "streaming_daily_volume") -> DataFrame:
     """The late rows set aside by ``stream_daily_volume``."""
-    return spark.read.parquet(store.path(name + "_late")).drop("batch_id")
+    return store.read(name + "_late").drop(MERGE)
 
 
 # ----------------------------------------------------------- order outcomes

@@ -3,15 +3,19 @@ replays or restarts change nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
+from decimal import Decimal
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from ledgerloom.jobs import pricing as pricing_jobs
 from ledgerloom.jobs import streaming
 from ledgerloom.plans import payments, pricing, segmentation
 from ledgerloom.sources import Store, TableSet, upsert_latest
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.tables import SCHEMAS, read_table
 from ledgerloom.streaming import feeds
 from tests.helpers import same_rows
 
@@ -55,6 +59,50 @@ def test_daily_volume_counts_on_time_rows_and_sets_late_rows_aside(spark, data_r
     assert late.count() == tx.where(~feeds.is_on_time()).count()
 
 
+def test_newest_run_sets_the_fees_whatever_the_reporting_date(spark, data_root, store_dir):
+    data = str(data_root / "odd")
+    t = TableSet(spark, data)
+    for as_of in (None, "2024-01-31", None):
+        want = pricing.payment_fees_latest(t.transactions, t.custom_pricing, t.default_pricing, as_of).collect()
+        assert same_rows(pricing_jobs.payment_fees_latest(spark, data, as_of).collect(), want)
+        assert same_rows(streaming.streaming_payment_fees(spark, data, as_of).collect(), want)
+
+
+def test_merge_stopped_halfway_loses_nothing(spark, store_dir):
+    store, schema = Store(spark, "made-up"), "id int, at int, v int"
+    order = [F.col("at").desc()]
+    upsert_latest(store, "t", spark.createDataFrame([(1, 1, 10), (2, 1, 20)], schema), ["id"], order)
+    # What a stopped write leaves: a batch folder with nothing committed in it.
+    Path(store.path("t"), "merge_batch=5", "_temporary").mkdir(parents=True)
+    got = upsert_latest(store, "t", spark.createDataFrame([(2, 1, 15), (3, 1, 30)], schema), ["id"], order)
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 10), (2, 1, 15), (3, 1, 30)]
+
+
+def test_daily_volume_follows_moved_payments_and_publishes_closed_days(spark, store_dir):
+    def at(month, day):
+        return dt.datetime(2024, month, day, 12)
+
+    def paid(number, month, day, volume, received):
+        return {"payment_id": number, "payment_date": dt.date(2024, month, day), "payment_method_id": 1, "total_volume": Decimal(volume), "received_at": received}
+
+    batches = [
+        [paid(1, 1, 30, 10, at(1, 30)), paid(2, 1, 31, 20, at(1, 31))],
+        [paid(3, 2, 5, 5, at(2, 5)), paid(4, 1, 30, 99, at(2, 5))],  # the last row is late
+        [paid(1, 2, 1, 10, at(2, 2))],  # moved to the next month, read out of order
+    ]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/feed"
+    store, seen = Store(spark, folder), []
+    for rows in batches:
+        full = [tuple(r.get(f.name) for f in SCHEMAS["transactions"]) for r in rows]
+        spark.createDataFrame(full, SCHEMAS["transactions"]).coalesce(1).write.mode("append").parquet(folder)
+        got = feeds.stream_daily_volume(spark, folder, store).collect()
+        seen.append(sorted((r.payment_date.isoformat(), r.payments, int(r.volume)) for r in got))
+    assert seen[0] == [("2024-01-30", 1, 10), ("2024-01-31", 1, 20)]
+    assert seen[1] == [*seen[0], ("2024-02-05", 1, 5)]
+    assert seen[2] == [("2024-01-31", 1, 20), ("2024-02-01", 1, 10), ("2024-02-05", 1, 5)]
+    assert [r.payment_id for r in feeds.late_rows(spark, store).collect()] == [4]
+
+
 def test_delivery_outcomes_restart_does_not_double_count(spark, data_root, store_dir):
     data = str(data_root / "sf0.01")
     first = streaming.streaming_delivery_outcomes(spark, data).collect()
