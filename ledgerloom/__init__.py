@@ -4,7 +4,7 @@ The package is organised by layer:
 
 * ``functions``  column expressions shared by many reports (text cleaning,
   calendar fields, safe ratios, correlation);
-* ``sources``    typed table readers, CSV and workbook loaders, and the
+* ``sources``    typed table readers, CSV in and out, and the
   output store (tables, checkpoints, keyed upserts);
 * ``operators``  reusable DataFrame operators (latest row per key, interval
   joins, calendars, exact and approximate statistics, regression);
@@ -15,4 +15,4 @@ The package is organised by layer:
   table the report maintains.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

@@ -31,6 +31,11 @@ def daily_country_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.daily_country_orders(_orders(spark, data_dir))
 
 
+def daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders per day over all countries."""
+    return plan.daily_orders(_orders(spark, data_dir))
+
+
 def orders_by_country_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily delivered orders, one column per country."""
     return plan.orders_by_country_pivot(_orders(spark, data_dir))
@@ -51,6 +56,11 @@ def restaurant_cancellations(spark: SparkSession, data_dir: str, reason: str = p
     return plan.restaurant_cancellations(_orders(spark, data_dir), reason)
 
 
+def restaurant_daily_cancellations(spark: SparkSession, data_dir: str, reason: str = plan.RESTAURANT_REQUEST) -> DataFrame:
+    """Failed orders per restaurant and day, the input of cancellation alerts."""
+    return plan.restaurant_daily_cancellations(_orders(spark, data_dir), reason)
+
+
 def cancellation_hotspots(
     spark: SparkSession, data_dir: str, reason: str = plan.RESTAURANT_REQUEST, min_orders_share: float = 3
 ) -> DataFrame:

@@ -59,6 +59,12 @@ def merchant_fee_statement(spark: SparkSession, data_dir: str, as_of=None) -> Da
     return plan.merchant_fee_statement(_fees_latest(spark, data_dir, as_of), t.merchants)
 
 
+def merchant_fee_variance(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """What contracts cost: monthly fees per merchant beside the same payments at list prices."""
+    t = TableSet(spark, data_dir)
+    return plan.merchant_fee_variance(t.transactions, t.custom_pricing, t.default_pricing, as_of)
+
+
 def custom_rate_coverage(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Monthly share of payments priced by contracts, list prices or nothing."""
     return plan.custom_rate_coverage(_fees_latest(spark, data_dir, as_of))
@@ -95,7 +101,7 @@ def merchant_activity_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_pricing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load merchants, transactions and both rate tables into typed managed tables."""
+    """Load merchants, transactions and both rate tables into typed catalog tables."""
     names = ["merchants", "transactions", "custom_pricing", "default_pricing"]
     return replace_tables(spark, data_dir, names)
 

@@ -35,6 +35,11 @@ def weekly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.weekly_category_revenue(_prepared(spark, data_dir))
 
 
+def weekly_waste_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly waste cost over cost of goods sold per level-1 product category."""
+    return plan.weekly_waste_rate(_prepared(spark, data_dir))
+
+
 def weekly_category_waste(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly waste per level-1 product category with weekly totals and shares."""
     return plan.weekly_category_waste(_prepared(spark, data_dir))

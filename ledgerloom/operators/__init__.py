@@ -1,13 +1,7 @@
 """Reusable DataFrame operators."""
 
 from ledgerloom.operators.rows import latest_per_key, exclude_values
-from ledgerloom.operators.joins import (
-    checked_broadcast,
-    fits_broadcast,
-    hot_keys,
-    interval_left_join,
-    salted_interval_left_join,
-)
+from ledgerloom.operators.joins import interval_left_join
 from ledgerloom.operators.calendar import fill_periods, date_spine
 from ledgerloom.operators.frames import (
     calendar_features,
@@ -36,18 +30,14 @@ __all__ = [
     "predicate_counts",
     "preview",
     "slice_rows",
-    "checked_broadcast",
     "date_spine",
     "equal_width_histogram",
     "exact_quantiles",
     "exclude_values",
-    "fits_broadcast",
-    "hot_keys",
     "fill_periods",
     "interval_left_join",
     "latest_per_key",
     "minmax_scale",
-    "salted_interval_left_join",
     "standardize",
     "trailing_mean",
 ]

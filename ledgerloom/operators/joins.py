@@ -1,28 +1,8 @@
-"""Join helpers: size-checked broadcast and inclusive interval joins."""
+"""Inclusive interval joins."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Largest side, in rows, that is broadcast on purpose. Above it the join is
-# left to Spark: a sort-merge join whose skewed partitions adaptive execution
-# splits, or a broadcast that adaptive execution picks from runtime sizes.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count runs one small job over the (dimension-sized) input; it is the
-    proof of the size bound that a broadcast needs.
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+from pyspark.sql import DataFrame
 
 
 def interval_left_join(
@@ -37,72 +17,11 @@ def interval_left_join(
     inclusive interval ``[starts, ends]`` contains ``left[point]``.
 
     Planned as an equi-join on the keys with a range residual. A row with a
-    NULL key or point matches nothing and is kept once with NULLs.
+    NULL key or point matches nothing and is kept once with NULLs. The join
+    strategy is left to Spark: adaptive execution broadcasts by measured size
+    and splits the partitions of hot or NULL keys on the left side.
     """
-    cond: Column | None = None
+    cond = (left[point] >= right[starts]) & (left[point] <= right[ends])
     for lk, rk in keys:
-        term = left[lk] == right[rk]
-        cond = term if cond is None else cond & term
-    rng = (left[point] >= right[starts]) & (left[point] <= right[ends])
-    cond = rng if cond is None else cond & rng
+        cond = cond & (left[lk] == right[rk])
     return left.join(right, cond, "left")
-
-
-# A key holding at least this share of the large side's rows is treated as hot.
-HOT_KEY_SHARE = 0.01
-# Number of ways a hot key's rows are split.
-HOT_KEY_SPLITS = 64
-
-
-def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE) -> DataFrame:
-    """Key values holding at least ``share`` of ``df``'s rows.
-
-    Counted by a partial-then-final aggregate; by construction there are at
-    most ``1 / share`` such values, which bounds the result for a broadcast.
-    """
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    counts = df.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.select(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("_n") >= total * F.lit(share)).select(*keys)
-
-
-def salted_interval_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: list[tuple[str, str]],
-    point: str,
-    starts: str,
-    ends: str,
-    spread_by: str,
-    splits: int = HOT_KEY_SPLITS,
-    share: float = HOT_KEY_SHARE,
-    hot_from: DataFrame | None = None,
-) -> DataFrame:
-    """``interval_left_join`` for a right side too large to broadcast, safe for hot keys.
-
-    Keys of ``left`` holding at least ``share`` of its rows are split
-    ``splits`` ways by a hash of ``spread_by``; the few ``right`` rows of
-    those keys are copied once per split. Other keys join unsplit. The hot
-    key list is bounded (at most ``1 / share`` values) and broadcast.
-    ``hot_from`` (default ``left``) is where hot keys are counted: a cheap
-    source with the same key distribution, such as the raw key columns.
-    """
-    lkeys = [lk for lk, _ in keys]
-    source = left if hot_from is None else hot_from
-    hot = F.broadcast(hot_keys(source, lkeys, share).withColumn("_hot", F.lit(True)))
-    l_salted = left.join(hot, lkeys, "left").select(
-        *left.columns,
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(spread_by)), F.lit(splits))).otherwise(F.lit(0)).cast("int").alias("_salt"),
-    )
-    hot_r = hot.select(*[F.col(lk).alias(rk) for lk, rk in keys], "_hot")
-    r_salted = right.join(hot_r, [rk for _, rk in keys], "left").select(
-        *right.columns,
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(splits - 1))).otherwise(F.array(F.lit(0)))).alias("_salt_r"),
-    )
-    cond = l_salted["_salt"] == r_salted["_salt_r"]
-    for lk, rk in keys:
-        cond = cond & (l_salted[lk] == r_salted[rk])
-    cond = cond & (l_salted[point] >= r_salted[starts]) & (l_salted[point] <= r_salted[ends])
-    return l_salted.join(r_salted, cond, "left").drop("_salt", "_salt_r")

@@ -3,107 +3,51 @@ trailing means and kernel densities."""
 
 from __future__ import annotations
 
-import bisect
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Largest number of distinct values that one task may gather to finish an
-# exact quantile. Larger inputs are narrowed first (see ``exact_quantiles``).
-QUANTILE_GATHER_LIMIT = 250_000
-
-
-def _select_ranks(hist: DataFrame, ranks: list[int], limit: int, pivots: int = 256) -> dict[int, float]:
-    """Exact values at 0-based ``ranks`` of the multiset described by ``hist`` (v, c).
-
-    Each round splits the current value range into about ``pivots`` buckets
-    at approximate quantiles of the distinct values, counts rows per bucket
-    (a small per-bucket summary reaches the driver), and keeps only the buckets
-    holding a wanted rank. A bucket is gathered once it holds at most
-    ``limit`` distinct values, so no task ever holds more than that.
-    """
-    found: dict[int, float] = {}
-    # (lower bound inclusive or None, upper bound exclusive or None, rank offset, ranks)
-    work = [(None, None, 0, sorted(set(ranks)))]
-    while work:
-        lo, hi, offset, wanted = work.pop()
-        part = hist
-        if lo is not None:
-            part = part.where(F.col("v") >= F.lit(lo))
-        if hi is not None:
-            part = part.where(F.col("v") < F.lit(hi))
-        distinct = part.count()
-        if distinct <= limit:
-            rows = sorted((r["v"], r["c"]) for r in part.collect())
-            cum, total = [], 0
-            for _, c in rows:
-                total += c
-                cum.append(total)
-            for k in wanted:
-                found[k] = rows[bisect.bisect_right(cum, k - offset)][0]
-            continue
-        probs = [i / pivots for i in range(1, pivots)]
-        cuts = part.select(F.percentile_approx("v", probs, 10_000).alias("q")).first()["q"]
-        cuts = sorted(set(x for x in cuts if (lo is None or x > lo) and (hi is None or x < hi)))
-        splits = [-math.inf, *cuts, math.inf]
-        bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="b").transform(part)
-        summary = sorted(
-            (int(r["b"]), r["rows"])
-            for r in bucketed.groupBy("b").agg(F.sum("c").alias("rows")).collect()
-        )
-        start = offset
-        for b, rows in summary:
-            inside = [k for k in wanted if start <= k < start + rows]
-            if inside:
-                b_lo = lo if splits[b] == -math.inf else splits[b]
-                b_hi = hi if splits[b + 1] == math.inf else splits[b + 1]
-                work.append((b_lo, b_hi, start, inside))
-            start += rows
-    return found
 
+from ledgerloom.sources.store import cut_lineage
 
 def exact_quantiles(
-    df: DataFrame,
-    col: str,
-    probs: list[float],
-    names: list[str] | None = None,
-    gather_limit: int = QUANTILE_GATHER_LIMIT,
+    df: DataFrame, col: str, probs: list[float], names: list[str] | None = None, pieces: int = 1000
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of a numeric column (NULLs ignored).
 
     Returns one row with a double column per probability (``names`` or
-    ``q0``, ``q1`` ...). The values are reduced to a histogram of distinct
-    values first. When it holds at most ``gather_limit`` values Spark's exact
-    ``percentile`` finishes the job; otherwise the wanted order statistics are
-    located by rounds of bucketing (see ``_select_ranks``), so the work stays
-    spread over the cluster however large the input.
+    ``q0``, ``q1`` ...), NULL for a column without values. The values are reduced
+    to counts of distinct values and cut into about ``pieces`` even ranges at approximate
+    quantiles. Running counts inside each range, on top of the totals of the ranges
+    before it, give every value its exact ranks. No task holds more than one range.
     """
-    spark = df.sparkSession
     names = names or [f"q{i}" for i in range(len(probs))]
-    v = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    hist = v.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    distinct = hist.count()
-    if distinct <= gather_limit:
-        # The percentile buffer is a value -> count map: at most ``gather_limit`` entries.
-        q = F.percentile(F.col("v"), F.array(*[F.lit(float(p)) for p in probs]), F.col("c"))
-        row = hist.agg(q.alias("q"))
-        return row.select(*[F.col("q")[i].alias(n) for i, n in enumerate(names)])
-    n = hist.agg(F.sum("c")).first()[0]
-    ranks = set()
-    for p in probs:
-        r = p * (n - 1)
-        ranks.update({math.floor(r), math.ceil(r)})
-    values = _select_ranks(hist, sorted(ranks), gather_limit)
-    out = []
-    for p in probs:
-        r = p * (n - 1)
-        a, b = values[math.floor(r)], values[math.ceil(r)]
-        out.append(a + (b - a) * (r - math.floor(r)))
-    schema = T.StructType([T.StructField(nm, T.DoubleType()) for nm in names])
-    return spark.createDataFrame([tuple(out)], schema)
+    values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+    counts = cut_lineage(values.groupBy("v").agg(F.count(F.lit(1)).alias("c")))
+    cuts, n = counts.agg(F.percentile_approx("v", [i / pieces for i in range(1, pieces)]), F.sum("c")).first()
+    # Only where the ranges begin depends on the cuts, never the result.
+    splits = [-math.inf, *sorted({0.0, *(x for x in cuts or [] if math.isfinite(x))}), math.inf]
+    cut_up = Bucketizer(splits=splits, inputCol="v", outputCol="piece", handleInvalid="keep").transform(counts)
+    # One row per range reaches this window.
+    earlier = Window.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    before = cut_up.groupBy("piece").agg(F.sum("c").alias("total")).select(
+        "piece", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before")
+    )
+    running = F.sum("c").over(Window.partitionBy("piece").orderBy("v"))
+    ranked = cut_up.withColumn("running", running).join(before, "piece").select(
+        "v", "c", (F.col("before") + F.col("running")).alias("end")
+    )
+
+    def at(rank: int) -> Column:
+        return F.max(F.when((F.col("end") > rank) & (F.col("end") - F.col("c") <= rank), F.col("v")))
+
+    def quantile(p: float) -> Column:
+        rank = p * ((n or 1) - 1)
+        low = math.floor(rank)
+        return at(low) if rank == low else at(low) + (at(low + 1) - at(low)) * (rank - low)
+
+    return ranked.agg(*[quantile(p).alias(name) for p, name in zip(probs, names)])
 
 
 def equal_width_histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
@@ -141,9 +85,10 @@ def minmax_scale(df: DataFrame, keys: list[str], cols: dict[str, str]) -> DataFr
     for src in cols:
         aggs += [F.min(src).alias(f"_min_{src}"), F.max(src).alias(f"_max_{src}")]
     bounds = df.groupBy(*keys).agg(*aggs)
-    out = df.join(bounds, keys, "left") if keys else df.join(bounds)
+    out = df.join(bounds, keys, "left") if keys else df
     for src, dst in cols.items():
-        lo, hi, x = F.col(f"_min_{src}"), F.col(f"_max_{src}"), F.col(src).cast("double")
+        lo, hi = (F.col(b) if keys else bounds.select(b).scalar() for b in (f"_min_{src}", f"_max_{src}"))
+        x = F.col(src).cast("double")
         out = out.withColumn(
             dst,
             F.when(x.isNull(), F.lit(None).cast("double"))

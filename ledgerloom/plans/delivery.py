@@ -84,6 +84,11 @@ def daily_country_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def daily_orders(orders: DataFrame) -> DataFrame:
+    """Delivered orders per date over all countries."""
+    return orders.where("delivered").groupBy("date").agg(F.count(F.lit(1)).alias("orders"))
+
+
 def orders_by_country_pivot(orders: DataFrame, countries: list[str] = COUNTRIES) -> DataFrame:
     """Daily delivered orders with one column per listed country (NULL when none)."""
     pivot = orders.where("delivered").groupBy("date").pivot("country", list(countries)).agg(F.count(F.lit(1)))
@@ -145,6 +150,16 @@ def restaurant_cancellations(orders: DataFrame, reason: str = RESTAURANT_REQUEST
     )
 
 
+def restaurant_daily_cancellations(orders: DataFrame, reason: str = RESTAURANT_REQUEST) -> DataFrame:
+    """Per restaurant and day: orders, failures and requests to fail, as a share of the failures."""
+    per = cancellation_flags(orders, reason).groupBy("date", "country", "restaurant_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("is_cancelled").cast("long").alias("failed"),
+        F.sum("is_asked_to_cancel").cast("long").alias("asked_to_cancel"),
+    )
+    return per.withColumn("share", share("asked_to_cancel", "failed"))
+
+
 def cancellation_hotspots(per_restaurant: DataFrame, min_orders_share: float = 3) -> DataFrame:
     """Restaurants asking to fail orders above their country's mean while taking a notable share."""
     return per_restaurant.where(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import checked_broadcast
 from ledgerloom.plans.pricing import valid_payments
 
 
@@ -55,7 +54,7 @@ def quality_report(transactions: DataFrame, merchants: DataFrame, methods: DataF
     to the merchant list and the rate card; the repeat checks are separate
     distinct counts, attached as scalar subqueries.
     """
-    priced = checked_broadcast(methods.select("payment_method_id", F.lit(True).alias("_priced")))
+    priced = methods.select("payment_method_id", F.lit(True).alias("_priced"))
     j = transactions.join(_known(merchants), "customer_id", "left").join(priced, "payment_method_id", "left")
     counts = j.agg(
         F.count(F.lit(1)).alias("rows"),

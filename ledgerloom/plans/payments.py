@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import month_start, ratio, share, whole_months_between
-from ledgerloom.operators import checked_broadcast, equal_width_histogram, exact_quantiles, metrics_to_rows
+from ledgerloom.operators import equal_width_histogram, exact_quantiles, metrics_to_rows
+from ledgerloom.sources.store import cut_lineage
 
 
 # ---------------------------------------------------------------- panel
@@ -64,7 +65,7 @@ def customer_month_spine(
 
 
 def _priced(df: DataFrame, methods: DataFrame) -> DataFrame:
-    card = checked_broadcast(methods.select("payment_method_id", "fixed_rate", "variable_rate"))
+    card = methods.select("payment_method_id", "fixed_rate", "variable_rate")
     return df.join(card, "payment_method_id", "left")
 
 
@@ -556,8 +557,10 @@ def customer_median_ticket(panel: DataFrame) -> DataFrame:
 def ticket_outliers(medians: DataFrame, k: float = 1.5) -> DataFrame:
     """Flag merchants whose median ticket lies strictly outside the interquartile fences.
 
-    The quartiles are exact over all merchants (``exact_quantiles``).
+    The quartiles are exact over all merchants (``exact_quantiles``). The medians
+    are computed once and stored, since both the quartiles and the flags read them.
     """
+    medians = cut_lineage(medians)
     q = exact_quantiles(medians, "median_ticket", [0.25, 0.75], ["q1", "q3"])
     q1, q3 = q.select("q1").scalar(), q.select("q3").scalar()
     iqr = q3 - q1

@@ -19,14 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import as_of_date, month_start, share
-from ledgerloom.operators import (
-    checked_broadcast,
-    fits_broadcast,
-    interval_left_join,
-    latest_per_key,
-    salted_interval_left_join,
-)
-from ledgerloom.operators.joins import BROADCAST_MAX_ROWS
+from ledgerloom.operators import interval_left_join, latest_per_key
 
 AsOf = str | _dt.date | None
 
@@ -74,47 +67,30 @@ def _contracts(custom: DataFrame, as_of: AsOf) -> DataFrame:
 
 
 def _periods(default: DataFrame, as_of: AsOf) -> DataFrame:
-    periods = close_open_intervals(default, as_of).select(
+    return close_open_intervals(default, as_of).select(
         F.col("payment_method_id").alias("d_method"),
         F.col("starts_at").alias("default_starts_at"),
         F.col("ends_at").alias("d_ends_at"),
         F.col("fixed_rate").alias("default_fixed_rate"),
         F.col("variable_rate").alias("default_variable_rate"),
     )
-    # List prices: a few periods per method, broadcast once their size is checked.
-    return checked_broadcast(periods)
 
 
-def match_rates(
-    transactions: DataFrame,
-    custom: DataFrame,
-    default: DataFrame,
-    as_of: AsOf = None,
-    contract_broadcast_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
+def match_rates(transactions: DataFrame, custom: DataFrame, default: DataFrame, as_of: AsOf = None) -> DataFrame:
     """Valid payments left-joined to every matching contract and default period.
 
     One row per payment x matching contract x matching period; one row with
-    NULL rates when nothing matches. The contract join is an equi-join on
-    merchant and method with a date-range residual: a broadcast while the
-    contracts number at most ``contract_broadcast_rows``, else a shuffle join
-    that splits hot merchants (``salted_interval_left_join``). The list-price
-    join is a broadcast on method with the same residual.
+    NULL rates when nothing matches. Contracts join on merchant and method, list
+    prices on method, each with the date range as a residual.
     """
-    tx = valid_payments(transactions)
-    contracts = _contracts(custom, as_of)
-    keys = [("customer_id", "c_customer_id"), ("payment_method_id", "c_method")]
-    if fits_broadcast(contracts, contract_broadcast_rows):
-        joined = interval_left_join(tx, F.broadcast(contracts), keys, "payment_date", "c_starts_at", "c_ends_at")
-    else:
-        # Contracts too many to broadcast: a shuffle join, with the payments of
-        # any merchant holding a large share of the feed split across tasks.
-        joined = salted_interval_left_join(
-            tx, contracts, keys, "payment_date", "c_starts_at", "c_ends_at", spread_by="payment_id",
-            hot_from=transactions.select("customer_id", "payment_method_id"),
-        )
+    contracted = interval_left_join(
+        valid_payments(transactions),
+        _contracts(custom, as_of),
+        [("customer_id", "c_customer_id"), ("payment_method_id", "c_method")],
+        "payment_date", "c_starts_at", "c_ends_at",
+    )
     return interval_left_join(
-        joined, _periods(default, as_of), [("payment_method_id", "d_method")], "payment_date", "default_starts_at", "d_ends_at"
+        contracted, _periods(default, as_of), [("payment_method_id", "d_method")], "payment_date", "default_starts_at", "d_ends_at"
     )
 
 
@@ -178,6 +154,20 @@ FEE_COLUMNS = [
 ]
 
 
+def _winning_rates(transactions: DataFrame, custom: DataFrame, default: DataFrame, as_of: AsOf) -> DataFrame:
+    """Each valid payment with the one contract and the one list period that count for it."""
+    return latest_per_key(
+        match_rates(transactions, custom, default, as_of),
+        ["payment_id"],
+        [
+            F.col("c_starts_at").desc_nulls_last(),
+            F.col("custom_pricing_id").desc_nulls_last(),
+            F.col("default_starts_at").desc_nulls_last(),
+            *_period_tie_break(),
+        ],
+    )
+
+
 def payment_fees_latest(
     transactions: DataFrame, custom: DataFrame, default: DataFrame, as_of: AsOf = None, keep_received_at: bool = False
 ) -> DataFrame:
@@ -188,19 +178,29 @@ def payment_fees_latest(
     ``keep_received_at`` the feed's ``received_at`` is kept, for merging into
     a keyed fee table.
     """
-    m = match_rates(transactions, custom, default, as_of)
-    best = latest_per_key(
-        m,
-        ["payment_id"],
-        [
-            F.col("c_starts_at").desc_nulls_last(),
-            F.col("custom_pricing_id").desc_nulls_last(),
-            F.col("default_starts_at").desc_nulls_last(),
-            *_period_tie_break(),
-        ],
-    )
     cols = FEE_COLUMNS + (["received_at"] if keep_received_at else [])
-    return _with_fees(best).select(*cols)
+    return _with_fees(_winning_rates(transactions, custom, default, as_of)).select(*cols)
+
+
+def merchant_fee_variance(transactions: DataFrame, custom: DataFrame, default: DataFrame, as_of: AsOf = None) -> DataFrame:
+    """Per merchant and month, the fees of payments under contracts beside their fees at list prices.
+
+    ``variance`` is negative where contracts bring in less than list prices. A missing
+    list rate or period counts as 0; ``unlisted_payments`` have no list period.
+    """
+    fees = _with_fees(_winning_rates(transactions, custom, default, as_of)).where(F.col("custom_pricing_id").isNotNull())
+    list_fee = F.coalesce("default_fixed_rate", _zero_rate()) + F.col("total_volume") * F.coalesce("default_variable_rate", _zero_rate())
+    return (
+        fees.groupBy("customer_id", month_start("payment_date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.count_if(F.col("default_starts_at").isNull()).alias("unlisted_payments"),
+            F.sum("total_volume").alias("volume"),
+            F.sum("total_fee").alias("contract_fees"),
+            F.sum(list_fee).alias("list_fees"),
+        )
+        .withColumn("variance", F.col("contract_fees") - F.col("list_fees"))
+    )
 
 
 def previous_contract(custom: DataFrame, as_of: AsOf = None) -> DataFrame:
@@ -227,27 +227,41 @@ def previous_contract(custom: DataFrame, as_of: AsOf = None) -> DataFrame:
     )
 
 
+def _latest_ending_periods(default: DataFrame, as_of: AsOf) -> DataFrame:
+    """Per method, back-to-back spans of contract start days, each with the list period that
+    ends last among those that began before the span (ties as in ``_period_tie_break``)."""
+    rates = F.struct("d_ends_at", "default_starts_at", "default_fixed_rate", "default_variable_rate")
+    starts = (
+        _periods(default, as_of)
+        .where(F.col("default_starts_at").isNotNull())
+        .groupBy("d_method", F.col("default_starts_at").alias("after"))
+        .agg(F.max(rates).alias("period"))
+    )
+    w = Window.partitionBy("d_method").orderBy("after")
+    return starts.select(
+        "d_method", "after", F.lead("after").over(w).alias("until"), F.max("period").over(w).alias("period")
+    )
+
+
 def _winning_default(custom: DataFrame, default: DataFrame, as_of: AsOf) -> DataFrame:
-    """Contracts with their previous contract and the winning earlier list period."""
+    """Contracts with their previous contract and the winning earlier list period.
+
+    The period that ends last among the earlier ones is looked up once per contract: if
+    it does not outlast the previous contract, no other does.
+    """
     prev = previous_contract(custom, as_of)
-    periods = _periods(default, as_of)
-    cond = (
+    periods = _latest_ending_periods(default, as_of)
+    found = prev.join(
+        periods,
         (prev["payment_method_id"] == periods["d_method"])
-        & (periods["default_starts_at"] < prev["starts_at"])
-        & (
-            prev["prev_custom_pricing_id"].isNull()
-            | (
-                (prev["prev_ends_at"] < periods["d_ends_at"])
-                & (F.datediff(prev["starts_at"], prev["prev_ends_at"]) > 1)
-            )
-        )
+        & (prev["starts_at"] > periods["after"])
+        & (periods["until"].isNull() | (prev["starts_at"] <= periods["until"])),
+        "left",
     )
-    cand = prev.join(periods, cond, "left")
-    return latest_per_key(
-        cand,
-        ["customer_id", "payment_method_id", "custom_pricing_id"],
-        [F.col("d_ends_at").desc_nulls_last(), F.col("default_starts_at").desc_nulls_last(), *_period_tie_break()],
+    in_force = F.col("prev_custom_pricing_id").isNull() | (
+        (F.col("prev_ends_at") < F.col("period.d_ends_at")) & (F.datediff("starts_at", "prev_ends_at") > 1)
     )
+    return found.withColumn("period", F.when(in_force, F.col("period"))).select(*prev.columns, "period.*")
 
 
 def previous_default_rate(custom: DataFrame, default: DataFrame, as_of: AsOf = None) -> DataFrame:

@@ -117,6 +117,18 @@ def weekly_category_waste(prepared: DataFrame) -> DataFrame:
     return weekly_category_shares(products(prepared), "category_level_1", WASTE_METRICS)
 
 
+def weekly_waste_rate(prepared: DataFrame) -> DataFrame:
+    """Waste cost per level-1 product category and week as a percentage of the cost of goods sold."""
+    costs = products(prepared).select(
+        F.col("category_level_1").alias("category"),
+        "date",
+        F.col("waste_cogs").alias("waste_cost"),
+        (F.col("item_cogs_net_vat_eur") * F.col("num_of_sold_sku_items")).cast(MONEY).alias("cogs_sold"),
+    )
+    weekly = weekly_sum(costs, ["waste_cost", "cogs_sold"], ["category"])
+    return weekly.withColumn("waste_rate", share("waste_cost", "cogs_sold"))
+
+
 def _rank(order: list[Column]) -> Column:
     # Applied to per-category summaries: one row per category.
     return F.row_number().over(Window.orderBy(*order)).cast("int")

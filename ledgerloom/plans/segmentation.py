@@ -25,26 +25,31 @@ def kmeans_segments(
     """One cluster per merchant from k-means on ``cols``.
 
     ``k`` is lowered to the number of distinct points when there are fewer.
-    Lloyd iterations run until no centroid moves (``tol=0``) or ``max_iter``;
-    the best of ``runs`` seeded starts (lowest within-cluster sum of squares)
+    Lloyd iterations run until no centroid moves by over 1e-9: a run that needs more than ``max_iter``
+    is repeated with twice as many. The best of ``runs`` seeded starts (lowest within-cluster sum of squares)
     is kept. Training is distributed by MLlib; only centroids reach the driver.
     """
     data = VectorAssembler(inputCols=cols, outputCol="features").transform(
         features.select("customer_id", *cols).na.drop(subset=cols)
     )
     # Lloyd iterations rescan the points many times: keep them in executor memory.
-    data = data.persist()
-    distinct_points = data.select(*cols).distinct().count()
+    kept = data.persist()
+    distinct_points = kept.select(*cols).distinct().count()
     k_eff = max(1, min(k, distinct_points))
 
     def fit(i: int):
-        model = KMeans(k=k_eff, seed=seed + i, maxIter=max_iter, tol=0.0, predictionCol="cluster").fit(data)
-        return model.summary.trainingCost, i, model
+        limit = max_iter
+        while True:
+            model = KMeans(k=k_eff, seed=seed + i, maxIter=limit, tol=1e-9, predictionCol="cluster").fit(kept)
+            if model.summary.numIter < limit:
+                return model.summary.trainingCost, i, model
+            limit *= 2
 
     # The seeded runs are independent Spark jobs: submit them side by side.
     with ThreadPoolExecutor(max_workers=runs) as pool:
         fits = list(pool.map(fit, range(runs)))
     _, _, best = min(fits, key=lambda f: (f[0], f[1]))
+    kept.unpersist()
     return best.transform(data).select("customer_id", F.col("cluster").cast("int"))
 
 

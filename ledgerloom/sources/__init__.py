@@ -1,4 +1,4 @@
-"""Readers and writers: typed input tables, CSV, workbooks and the output store."""
+"""Readers and writers: typed input tables, CSV and the output store."""
 
 from ledgerloom.sources.tables import SCHEMAS, TableSet, read_table
 from ledgerloom.sources.store import (

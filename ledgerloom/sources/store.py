@@ -127,11 +127,6 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
             return False
 
 
-def key_bucket(key_cols: list[str], buckets: int) -> Column:
-    """Stable hash bucket of a key, used to partition keyed tables."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in key_cols]), F.lit(buckets)).cast("int")
-
-
 #: Partition column that numbers the merges of a keyed table.
 MERGE = "merge_batch"
 

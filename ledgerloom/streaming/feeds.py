@@ -10,7 +10,7 @@ from ledgerloom.functions import clean_text, month_start
 from ledgerloom.plans import payments as panel_plan
 from ledgerloom.plans import pricing
 from ledgerloom.sources import Store, cut_lineage
-from ledgerloom.sources.store import MERGE, add_rows, key_bucket, latest_rows
+from ledgerloom.sources.store import MERGE, add_rows, latest_rows
 from ledgerloom.sources.tables import SCHEMAS
 
 
@@ -153,8 +153,6 @@ def stream_delivery_outcomes(
 
 # ----------------------------------------------------- incremental panel
 
-PANEL_BUCKETS = 32
-
 
 def stream_payments_panel(
     spark: SparkSession,
@@ -163,64 +161,38 @@ def stream_payments_panel(
     methods: DataFrame,
     store: Store,
     name: str = "incremental_payments_panel",
-    files_per_batch: int | None = 1,
-    buckets: int = PANEL_BUCKETS,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the stored payments panel current as batches of monthly payments rows arrive.
 
-    Payments rows are kept once (identical rows merge) in a table bucketed by
-    merchant. A batch rebuilds the panel only for the merchant buckets it
-    touches, unless it moves the first or last payment month, which changes
-    every merchant's months and so rebuilds all buckets. A bucket's panel is
-    a function of its merchants, its stored payments rows and the global
-    month bounds, so replaying a batch or restarting gives the same table.
+    A batch writes the panel rows of the merchant-months that it touches, and of every
+    merchant in months that the panel did not reach before. On reading, the batch that wrote
+    a merchant-month last counts. Tables grow by whole batches, so a stop at any point
+    loses nothing and a repeated batch changes nothing.
     """
     seen_name = name + "_payments"
-    bounds_name = name + "_bounds"
-    keyed_merchants = merchants.withColumn("_bucket", key_bucket(["customer_id"], buckets))
+    key = ["customer_id", "payment_month"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch.distinct().withColumn("_bucket", key_bucket(["customer_id"], buckets))
-        incoming = cut_lineage(incoming)
-        touched = incoming.select("_bucket").distinct()
-        if store.exists(seen_name):
-            old = store.read(seen_name).join(touched, "_bucket", "left_semi")
-            merged = cut_lineage(old.unionByName(incoming).distinct())
-        else:
-            merged = incoming
-        (
-            merged.repartition("_bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .parquet(store.path(seen_name))
-        )
-        seen = store.read(seen_name)
-        bounds = seen.agg(
-            F.min(month_start("payment_month")).alias("lo"), F.max(month_start("payment_month")).alias("hi")
+        add_rows(store, seen_name, batch.distinct(), batch_id)
+        seen = store.read(seen_name).where(F.col(MERGE) <= batch_id)
+        months = seen.select(month_start("payment_month").alias("month"), MERGE)
+        lo, hi = months.select(F.min("month")).scalar(), months.select(F.max("month")).scalar()
+        earlier = months.where(F.col(MERGE) < batch_id)
+        was_lo, was_hi = earlier.select(F.min("month")).scalar(), earlier.select(F.max("month")).scalar()
+        touched = (
+            seen.where(F.col(MERGE) == batch_id)
+            .select("customer_id", month_start("payment_month").alias("payment_month"), F.lit(True).alias("touched"))
+            .distinct()
         )
-        bounds = cut_lineage(bounds)
-        moved = True
-        if store.exists(bounds_name):
-            before = store.read(bounds_name)
-            moved = bounds.exceptAll(before).count() > 0
-        if moved:
-            rebuild = keyed_merchants.select("_bucket").distinct().unionByName(touched).distinct()
-        else:
-            rebuild = touched
-        lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
-        part_merchants = keyed_merchants.join(rebuild, "_bucket", "left_semi")
-        part_payments = seen.join(rebuild, "_bucket", "left_semi").drop("_bucket")
-        panel = panel_plan.payments_panel(part_merchants.drop("_bucket"), part_payments, methods, (lo, hi))
-        (
-            panel.withColumn("_bucket", key_bucket(["customer_id"], buckets))
-            .repartition("_bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .parquet(store.path(name))
+        rows = seen.withColumn("month", month_start("payment_month")).join(
+            touched.withColumnRenamed("payment_month", "month"), ["customer_id", "month"], "left_semi"
         )
-        store.write(bounds, bounds_name)
+        panel = panel_plan.payments_panel(merchants, rows.select(*batch.columns), methods, (lo, hi))
+        known = F.col("payment_month").between(was_lo, was_hi)
+        changed = panel.join(touched, key, "left").where(F.col("touched") | F.coalesce(~known, F.lit(True)))
+        add_rows(store, name, changed.drop("touched"), batch_id)
 
     _run(table_stream(spark, source, "payments", files_per_batch), store, name, merge)
-    return store.read(name).select(*panel_plan.PANEL_COLUMNS)
+    last = F.max(MERGE).over(Window.partitionBy(*key))
+    return store.read(name).withColumn("last", last).where(F.col(MERGE) == F.col("last")).select(*panel_plan.PANEL_COLUMNS)

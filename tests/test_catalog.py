@@ -30,6 +30,10 @@ def test_reload_replaces_instead_of_appending(spark, data_root, store_dir):
     assert first == again
     assert first["transactions"] == read_table(spark, data, "transactions").count()
     assert spark.table("transactions").count() == first["transactions"]
+    # As in a new session without a lasting catalog: the files are there, the table is not known.
+    spark.sql("DROP TABLE transactions")
+    third = {r.table_name: r.rows_written for r in pricing.load_pricing_tables(spark, data).collect()}
+    assert first == third
 
 
 def test_value_that_would_be_rounded_fails(spark):

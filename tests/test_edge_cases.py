@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -172,12 +175,13 @@ def test_exact_quantiles_interpolate_like_linear_rule(spark):
     assert (q.a, q.b, q.c) == (1.75, 2.5, 4.75)
 
 
-def test_exact_quantiles_distributed_path_matches_numpy(spark):
+@pytest.mark.parametrize("pieces", [2, 50, 1000])
+def test_exact_quantiles_match_numpy(spark, pieces):
     rng = np.random.default_rng(7)
     values = np.concatenate([rng.normal(size=3000), np.zeros(500), rng.integers(0, 5, 500)]).round(3)
     df = spark.createDataFrame([(float(v),) for v in values], "v double").repartition(7)
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = exact_quantiles(df, "v", probs, gather_limit=50).first()
+    got = exact_quantiles(df, "v", probs, pieces=pieces).first()
     want = np.quantile(values, probs)
     assert list(got) == pytest.approx(list(want), abs=1e-12)
 
@@ -281,19 +285,46 @@ def test_split_depends_only_on_key(spark):
     assert abs(frac - 0.2) < 0.01
 
 
-def test_salted_contract_join_equals_broadcast_join(spark, data_root):
-    from ledgerloom.sources import TableSet
-    from tests.helpers import same_rows
+def test_exact_quantiles_of_nothing_are_null(spark):
+    assert list(exact_quantiles(spark.createDataFrame([(None,)], "v double"), "v", [0.5, 0.9]).first()) == [None, None]
 
-    t = TableSet(spark, str(data_root / "odd"))
-    broadcast = pricing.match_rates(t.transactions, t.custom_pricing, t.default_pricing, AS_OF)
-    salted = pricing.match_rates(t.transactions, t.custom_pricing, t.default_pricing, AS_OF, contract_broadcast_rows=0)
-    assert same_rows(broadcast.collect(), salted.collect())
 
+def test_fee_variance_compares_contracts_with_list_prices(spark):
+    rate = decimal.Decimal
+    tx = spark.createDataFrame(
+        [(1, 7, dt.date(2024, 1, 5), 1, rate("100.00"), None), (2, 7, dt.date(2024, 1, 6), 2, rate("10.00"), None),
+         (3, 8, dt.date(2024, 1, 5), 1, rate("50.00"), None)],
+        "payment_id bigint, customer_id bigint, payment_date date, payment_method_id int, total_volume decimal(10,2), received_at timestamp_ntz",
+    )
+    rates = "payment_method_id int, starts_at date, ends_at date, fixed_rate decimal(5,3), variable_rate decimal(5,3)"
+    start = dt.date(2024, 1, 1)
+    custom = spark.createDataFrame(
+        [(1, 7, 1, start, None, rate("0.100"), rate("0.010")), (2, 7, 2, start, None, rate("0.200"), None)],
+        "custom_pricing_id bigint, customer_id bigint, " + rates,
+    )
+    listed = spark.createDataFrame([(1, start, None, rate("0.250"), rate("0.020"))], rates)
+    row = pricing.merchant_fee_variance(tx, custom, listed, AS_OF).collect()
+    assert [tuple(r) for r in row] == [
+        (7, start, 2, 1, rate("110.00"), rate("1.30000"), rate("2.25000"), rate("-0.95000"))
+    ]
 
-def test_hot_keys_finds_the_heavy_merchant(spark):
-    from ledgerloom.operators import hot_keys
 
-    rows = [(1,)] * 400 + [(i,) for i in range(2, 602)] + [(None,)] * 500
-    df = spark.createDataFrame(rows, "customer_id bigint")
-    assert [r.customer_id for r in hot_keys(df, ["customer_id"], share=0.1).collect()] == [1]
+def test_daily_cancellations_count_name_variants_together(spark):
+    day, asked = dt.date(2024, 1, 1), "Restaurant asked support to fail the order"
+    orders = spark.createDataFrame(
+        [(day, "A", 1, "Cafe", True, ""), (day, "A", 1, "Cafe b", False, asked), (day, "A", 1, "Cafe", False, "Other"), (day, None, 2, "Bar", True, "")],
+        "date date, country string, restaurant_id bigint, restaurant_name string, delivered boolean, cancel_reason string",
+    )
+    got = {r.restaurant_id: tuple(r)[3:] for r in delivery.restaurant_daily_cancellations(orders).collect()}
+    assert got == {1: (3, 2, 1, 50.0), 2: (1, 0, 0, None)}
+    assert [tuple(r) for r in delivery.daily_orders(orders).collect()] == [(day, 2)]
+
+
+def test_waste_rate_fills_empty_weeks(spark):
+    money = decimal.Decimal
+    rows = [("Fruit", dt.date(2024, 1, 1), money("2.00"), money("4.00"), 2), ("Fruit", dt.date(2024, 1, 15), money("1.00"), money("1.00"), 0), ("Save me", dt.date(2024, 1, 1), money("9.00"), money("1.00"), 1)]
+    prepared = spark.createDataFrame(rows, "category_level_1 string, date date, waste_cogs decimal(38,2), item_cogs_net_vat_eur decimal(10,2), num_of_sold_sku_items int")
+    got = retail.weekly_waste_rate(prepared).orderBy("week_end").collect()
+    assert [(r.category, r.waste_cost, r.cogs_sold, r.waste_rate) for r in got] == [
+        ("Fruit", 2, 8, 25.0), ("Fruit", 0, 0, None), ("Fruit", 1, 0, None)
+    ]

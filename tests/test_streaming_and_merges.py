@@ -120,7 +120,7 @@ def test_incremental_panel_equals_batch_panel(spark, data_root, store_dir):
     for b in range(3):
         pay.where(F.col("_b") == b).drop("_b").coalesce(1).write.mode("append").parquet(feed_dir)
     store = Store(spark, data)
-    got = feeds.stream_payments_panel(spark, feed_dir, t.merchants, t.payment_methods, store).collect()
+    got = feeds.stream_payments_panel(spark, feed_dir, t.merchants, t.payment_methods, store, files_per_batch=1).collect()
     want = payments.payments_panel(t.merchants, t.payments, t.payment_methods).collect()
     assert same_rows(got, want)
     replay = feeds.stream_payments_panel(spark, feed_dir, t.merchants, t.payment_methods, store).collect()
