@@ -127,8 +127,11 @@ def judge(block: Block, text: str) -> int:
 def settle(labels: list[int]) -> list[int]:
     """Second pass: doubtful blocks take the label of the nearest decided block.
 
-    Text wins at equal distances, and where no block is decided.
+    Text wins at equal distances. Where no block is decided as text, as in short notes or
+    in languages without stop words here, the doubtful blocks are the text.
     """
+    if GOOD not in labels:
+        return [BAD if label == BAD else GOOD for label in labels]
     away = len(labels) + 1
     nearest = [[away, away] for _ in labels]  # distance to text, to other blocks
     for order in (range(len(labels)), range(len(labels) - 1, -1, -1)):

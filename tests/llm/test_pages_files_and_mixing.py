@@ -29,6 +29,12 @@ def test_main_text_without_an_article():
     assert len(main_text(f"<article>{'<p>word</p>' * 20_000}</article>")) == 5 * 20_000 - 1
 
 
+def test_a_link_does_not_drop_an_article_without_known_words():
+    story = "Это первый длинный абзац рассказа, который был написан для этой проверки, и в нём много слов."
+    assert main_text(f"<article><p>{story}</p><p><a href='/'>Читать далее</a></p><p>Конец.</p></article>") == f"{story}\nКонец."
+    assert main_text("<article><p>It rained.</p><p><a href='/'>Read more</a></p></article>") == "It rained."
+
+
 def arc(version: str, documents: list[tuple[str, bytes]]) -> bytes:
     """A made-up ARC archive."""
     about = f"{version} 0 test\nfields\n".encode()
