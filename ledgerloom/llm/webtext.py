@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -34,6 +35,17 @@ ASIDE_WORDS = frozenset(
     promotion related share sharing sidebar social sponsor sponsored subscribe toolbar
     """.split()
 )
+#: Words that only say where such an element stands or what it holds, as in ``sidebar-left``.
+PLACE_WORDS = frozenset(
+    """
+    area article articles bar block blog body bottom box button buttons container global icons inner item items left
+    link links list main outer page post posts primary right secondary section signup site slot top user widget wrap
+    wrapper
+    """.split()
+)
+#: Marks that are also found on elements around a whole page.
+WRAPPERS = frozenset("form header sidebar".split())
+COMMENTS = frozenset("comment comments disqus".split())
 MAIN = frozenset(("article", "main"))
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that stand inside a line; every other one begins and ends a block.
@@ -51,12 +63,21 @@ STOP_DENSITY = 0.3
 LINK_DENSITY = 0.5
 
 
+@dataclass
+class Element:
+    """An element of the page and what its tag and names say about it."""
+
+    tag: str
+    parent: int  # place in the list of elements
+    hidden: bool
+    marks: frozenset[str]  # words that mark it as something beside the page's own text
+
+
 @dataclass
 class Block:
     """A run of text between two block borders."""
 
-    aside: bool
-    section: int | None  # number of the enclosing article, if any
+    element: int
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
 
@@ -65,55 +86,113 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
+def marking_words(name: str) -> set[str]:
+    """Words of a class, id or role that mark an element as an aside.
+
+    All its words must do so or tell a place: ``cookie-notice`` and ``sidebar-left`` are
+    asides, ``has-sidebar`` and ``comments-open`` say something about the page.
+    """
+    parts = {x for x in re.split(r"[^a-z]+", name) if x}
+    return parts & ASIDE_WORDS if parts <= ASIDE_WORDS | PLACE_WORDS else set()
+
+
 class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool, int | None]] = []  # tag, hidden, aside, section
-        self.blocks = [Block(False, None)]
-        self.sections = 0
+        self.elements = [Element("", 0, False, frozenset())]
+        self.open = [0]
+        self.blocks = [Block(0)]
         self.links = 0
 
-    def _state(self) -> tuple[bool, bool, int | None]:
-        return self.open[-1][1:] if self.open else (False, False, None)
-
     def _border(self) -> None:
-        self.blocks.append(Block(*self._state()[1:]))
+        self.blocks.append(Block(self.open[-1]))
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.blocks[-1].parts.append(" ")
         if tag in VOID:
             return
-        hidden, aside, section = self._state()
+        parent = self.open[-1]
+        hidden, marks = self.elements[parent].hidden, set()
         if tag not in ("html", "body"):
-            aside = aside or tag in ASIDE
             names = {k: v or "" for k, v in attrs}
-            marks = " ".join(names[k] for k in ("class", "id", "role") if k in names)
-            aside = aside or bool(marks) and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", marks.lower()))
+            for name in " ".join(names[k] for k in ("class", "id", "role") if k in names).lower().split():
+                marks |= marking_words(name)
+            if tag in ASIDE:
+                marks.add(tag)
             hidden = hidden or tag in HIDDEN or "hidden" in names
-        if tag in MAIN and section is None and not aside:
-            self.sections += 1
-            section = self.sections
         self.links += tag == "a"
-        self.open.append((tag, hidden, aside, section))
-        if tag not in INLINE or aside != self.blocks[-1].aside:
+        self.open.append(len(self.elements))
+        self.elements.append(Element(tag, parent, hidden, frozenset(marks)))
+        if tag not in INLINE or marks:
             self._border()
 
     def handle_endtag(self, tag):
-        at = next((k for k in range(len(self.open) - 1, -1, -1) if self.open[k][0] == tag), None)
-        if at is None:
-            return
-        self.links -= sum(x[0] == "a" for x in self.open[at:])
+        at = next((k for k in range(len(self.open) - 1, 0, -1) if self.elements[self.open[k]].tag == tag), None)
+        if at is not None:
+            self._close(at)
+
+    def _close(self, at: int) -> None:
+        """Close the open elements from place ``at`` on."""
+        closed = [self.elements[k] for k in self.open[at:]]
+        self.links -= sum(x.tag == "a" for x in closed)
         del self.open[at:]
-        if tag not in INLINE or self._state()[1] != self.blocks[-1].aside:
+        if any(x.tag not in INLINE or x.marks for x in closed):
             self._border()
 
     def handle_data(self, data):
-        if not self._state()[0]:
+        if not self.elements[self.open[-1]].hidden:
             self.blocks[-1].parts.append(data)
             self.blocks[-1].link_chars += len(data.strip()) if self.links else 0
 
 
+def wrappers(elements: list[Element], found: list[tuple[Block, str, int]]) -> set[int]:
+    """Marked elements that hold the page's own text all the same.
+
+    Those are the ones around a main element. Where no article stands outside marked
+    elements, they are also the ones with most of the text, comments left out, if they
+    hold an article or their mark is common around whole pages.
+    """
+    if not any(x.marks for x in elements):
+        return set()
+    marked, comments, article = ([False] * len(elements) for _ in range(3))
+    for k, x in enumerate(elements):
+        marked[k] = marked[x.parent] or bool(x.marks)
+        comments[k] = comments[x.parent] or not COMMENTS.isdisjoint(x.marks)
+        article[k] = article[x.parent] or x.tag in MAIN
+    own = [(b.element, len(text), label) for b, text, label in found if label != BAD and not comments[b.element]]
+    free = any(article[k] and not marked[k] for k, _, _ in own)
+    most = max((label for _, _, label in own), default=GOOD)
+    chars, holds_main, holds_article = [0] * len(elements), [False] * len(elements), [False] * len(elements)
+    for k, size, label in own:
+        chars[k] += size if label == most else 0
+    for k in range(len(elements) - 1, 0, -1):  # children come after their parents
+        x = elements[k]
+        holds_main[k] |= x.tag == "main" and not comments[k]
+        holds_article[k] |= x.tag == "article" and not comments[k]
+        chars[x.parent] += chars[k]
+        holds_main[x.parent] |= holds_main[k]
+        holds_article[x.parent] |= holds_article[k]
+
+    def around_text(k: int) -> bool:
+        return not free and 2 * chars[k] > chars[0] and (holds_article[k] or not WRAPPERS.isdisjoint(elements[k].marks))
+
+    return {k for k, x in enumerate(elements) if x.marks and (holds_main[k] or around_text(k))}
+
+
+def places(elements: list[Element], kept: set[int]) -> tuple[list[bool], list[int]]:
+    """Of each element, whether it is an aside, and the number of its article (0 outside)."""
+    aside, section = [False] * len(elements), [0] * len(elements)
+    sections = 0
+    for k, x in enumerate(elements):
+        aside[k] = aside[x.parent] or bool(x.marks) and k not in kept
+        section[k] = section[x.parent]
+        if x.tag in MAIN and not section[k] and not aside[k]:
+            sections += 1
+            section[k] = sections
+    return aside, section
+
+
 def judge(block: Block, text: str) -> int:
     """First pass: a block's own evidence."""
     if block.link_chars > LINK_DENSITY * len(text):
@@ -150,18 +229,23 @@ def main_text(html: str | None) -> str:
     """The page's own text, one block a line; empty if there is none.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and
-    styles are left out, and so is what stands outside the articles of a page that has any. Character references are decoded and white space inside a block
-    becomes one space.
+    styles are left out, and so is what stands outside the articles of a page that has any.
+    Elements around the page's own text are no asides, whatever their names say. Character
+    references are decoded and white space inside a block becomes one space.
     """
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
-    blocks = [b for b in parser.blocks if b.parts and not b.aside]
+    found = [(b, text, judge(b, text)) for b in parser.blocks if b.parts and (text := b.text)]
+    aside, section = places(parser.elements, wrappers(parser.elements, found))
+    sections = defaultdict(list)
+    for block, text, label in found:
+        if not aside[block.element]:
+            sections[section[block.element]].append((text, label))
     kept = []
-    for section in [None] if not parser.sections else range(1, parser.sections + 1):
-        found = [(b, text) for b in blocks if b.section == section and (text := b.text)]
-        labels = settle([judge(b, text) for b, text in found])
-        kept += [text for (_, text), label in zip(found, labels) if label == GOOD]
+    for number in range(1, max(section) + 1) if max(section) else [0]:
+        labels = settle([label for _, label in sections[number]])
+        kept += [text for (text, _), label in zip(sections[number], labels) if label == GOOD]
     return "\n".join(kept)
 
 

@@ -35,6 +35,22 @@ def test_a_link_does_not_drop_an_article_without_known_words():
     assert main_text("<article><p>It rained.</p><p><a href='/'>Read more</a></p></article>") == "It rained."
 
 
+@pytest.mark.parametrize(
+    "start, end",
+    [
+        ('<div class="content has-sidebar">', "</div>"),
+        ('<div id="page" class="no-sidebar">', "</div>"),
+        ('<article class="post comments-open">', "</article>"),
+        ('<form id="all">', "</form>"),
+        ('<form id="all"><article>', "</article></form>"),
+        ('<div class="sidebar"><main>', "</main></div>"),
+    ],
+)
+def test_elements_around_the_text_are_no_asides(start, end):
+    beside = f'<div class="sidebar-left"><p>{STORY}</p></div><div id="comments"><article><p>{STORY * 3}</p></article></div>'
+    assert main_text(f"{start}<nav>Home</nav><p>{STORY * 2}</p><p>So it is.</p>{end}{beside}") == f"{STORY * 2}\nSo it is."
+
+
 def arc(version: str, documents: list[tuple[str, bytes]]) -> bytes:
     """A made-up ARC archive."""
     about = f"{version} 0 test\nfields\n".encode()
