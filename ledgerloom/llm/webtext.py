@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -55,6 +55,30 @@ INLINE = frozenset(
     span strike strong sub sup time tt u var wbr
     """.split()
 )
+#: Elements that may stand in an open head; any other start tag ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+_ENDS_P = """
+    address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2
+    h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul
+"""
+_ROWS = "tbody tfoot thead"
+_BARRIERS = "button caption object table td template th"
+#: Elements whose end tag may be left out: the start tags that end them, and the elements they are not looked for beyond.
+IMPLIED_ENDS = tuple(
+    (frozenset(tags.split()), frozenset(starts.split()), frozenset(barriers.split()))
+    for tags, starts, barriers in (
+        ("p", _ENDS_P, _BARRIERS),
+        ("li", "li", f"{_BARRIERS} dir menu ol ul"),
+        ("dd dt", "dd dt", f"{_BARRIERS} dl"),
+        ("option", "optgroup option", "select datalist"),
+        ("optgroup", "optgroup", "select"),
+        ("td th", f"td th tr {_ROWS}", "table template"),
+        ("tr", f"tr {_ROWS}", "table template"),
+        (_ROWS, _ROWS, "table template"),
+    )
+)
+#: The same by start tag: pairs of the elements it ends and the barriers.
+ENDED_BY = {tag: [(tags, barriers) for tags, starts, barriers in IMPLIED_ENDS if tag in starts] for _, starts, _ in IMPLIED_ENDS for tag in starts}
 WORD = re.compile(r"[^\W\d_]+")
 
 GOOD, BAD, DOUBTFUL = 1, -1, 0
@@ -102,7 +126,7 @@ class _Blocks(HTMLParser):
         self.elements = [Element("", 0, False, frozenset())]
         self.open = [0]
         self.blocks = [Block(0)]
-        self.links = 0
+        self.count: Counter[str] = Counter()  # open elements by tag
 
     def _border(self) -> None:
         self.blocks.append(Block(self.open[-1]))
@@ -110,6 +134,7 @@ class _Blocks(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.blocks[-1].parts.append(" ")
+        self._imply_ends(tag)
         if tag in VOID:
             return
         parent = self.open[-1]
@@ -121,29 +146,53 @@ class _Blocks(HTMLParser):
             if tag in ASIDE:
                 marks.add(tag)
             hidden = hidden or tag in HIDDEN or "hidden" in names
-        self.links += tag == "a"
+        self.count[tag] += 1
         self.open.append(len(self.elements))
         self.elements.append(Element(tag, parent, hidden, frozenset(marks)))
         if tag not in INLINE or marks:
             self._border()
 
+    def _imply_ends(self, tag: str) -> None:
+        """Close the elements that end where ``tag`` starts."""
+        if tag == "body":
+            self._close_last(frozenset(("head",)), frozenset())
+        elif tag not in IN_HEAD:
+            self._end_head()
+        for tags, barriers in ENDED_BY.get(tag, ()):
+            self._close_last(tags, barriers)
+
+    def _end_head(self) -> None:
+        if self.elements[self.open[-1]].tag == "head":
+            self._close(len(self.open) - 1)
+
+    def _close_last(self, tags: frozenset[str], barriers: frozenset[str]) -> None:
+        """Close the innermost open element of ``tags``, unless a barrier stands inside it."""
+        if not any(self.count[tag] for tag in tags):
+            return
+        for at in range(len(self.open) - 1, 0, -1):
+            tag = self.elements[self.open[at]].tag
+            if tag in tags:
+                return self._close(at)
+            if tag in barriers:
+                return
+
     def handle_endtag(self, tag):
-        at = next((k for k in range(len(self.open) - 1, 0, -1) if self.elements[self.open[k]].tag == tag), None)
-        if at is not None:
-            self._close(at)
+        self._close_last(frozenset((tag,)), frozenset())
 
     def _close(self, at: int) -> None:
         """Close the open elements from place ``at`` on."""
         closed = [self.elements[k] for k in self.open[at:]]
-        self.links -= sum(x.tag == "a" for x in closed)
+        self.count.subtract(x.tag for x in closed)
         del self.open[at:]
         if any(x.tag not in INLINE or x.marks for x in closed):
             self._border()
 
     def handle_data(self, data):
+        if data.strip():
+            self._end_head()
         if not self.elements[self.open[-1]].hidden:
             self.blocks[-1].parts.append(data)
-            self.blocks[-1].link_chars += len(data.strip()) if self.links else 0
+            self.blocks[-1].link_chars += len(data.strip()) if self.count["a"] else 0
 
 
 def wrappers(elements: list[Element], found: list[tuple[Block, str, int]]) -> set[int]:

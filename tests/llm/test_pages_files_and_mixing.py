@@ -51,6 +51,23 @@ def test_elements_around_the_text_are_no_asides(start, end):
     assert main_text(f"{start}<nav>Home</nav><p>{STORY * 2}</p><p>So it is.</p>{end}{beside}") == f"{STORY * 2}\nSo it is."
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"<html><head><title>T</title><body><p>{STORY}", STORY),
+        (f"<head><meta charset='utf-8'><title>T</title><p>{STORY}", STORY),
+        (f"<head><title>T</title>{STORY}", STORY),
+        (f"<div><p class='ad'>Buy it.<p>{STORY}<p>End.</div>", f"{STORY}\nEnd."),
+        (f"<ul><li class='share'>Share<ul><li>here</ul><li>{STORY}<li>End.</ul>", f"{STORY}\nEnd."),
+        (f"<dl><dt class='ad'>Buy<dd>{STORY}</dl>", STORY),
+        (f"<table><tr class='ad'><td>Buy<tr><td class='ad'>it<td>{STORY}</table>", STORY),
+        (f"<p class='ad'>Buy<table><tr><td>{STORY}</table>", STORY),
+    ],
+)
+def test_end_tags_may_be_left_out(page, text):
+    assert main_text(page) == text
+
+
 def arc(version: str, documents: list[tuple[str, bytes]]) -> bytes:
     """A made-up ARC archive."""
     about = f"{version} 0 test\nfields\n".encode()
