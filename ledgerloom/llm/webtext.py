@@ -274,11 +274,21 @@ def settle(labels: list[int]) -> list[int]:
     return [GOOD if text <= other else BAD for text, other in nearest]
 
 
+def holds_text(found: list[tuple[Block, str, int]], known_words: bool) -> bool:
+    """Whether blocks outside the articles hold text of their own.
+
+    One of them must be decided as text. On a page where none is, its language may have no
+    stop words here; then a long block that isn't mostly links will do.
+    """
+    return any(label == GOOD or not known_words and label == DOUBTFUL and len(text) >= LONG_CHARS for _, text, label in found)
+
+
 def main_text(html: str | None) -> str:
     """The page's own text, one block a line; empty if there is none.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and
-    styles are left out, and so is what stands outside the articles of a page that has any.
+    styles are left out. What stands outside the articles of a page is judged by itself and
+    left out if no block of it is clearly text.
     Elements around the page's own text are no asides, whatever their names say. Character
     references are decoded and white space inside a block becomes one space.
     """
@@ -288,14 +298,18 @@ def main_text(html: str | None) -> str:
     found = [(b, text, judge(b, text)) for b in parser.blocks if b.parts and (text := b.text)]
     aside, section = places(parser.elements, wrappers(parser.elements, found))
     sections = defaultdict(list)
-    for block, text, label in found:
+    known_words = False
+    for k, (block, _, label) in enumerate(found):
         if not aside[block.element]:
-            sections[section[block.element]].append((text, label))
+            sections[section[block.element]].append(k)
+            known_words = known_words or label == GOOD
+    if max(section) and not holds_text([found[k] for k in sections[0]], known_words):
+        del sections[0]
     kept = []
-    for number in range(1, max(section) + 1) if max(section) else [0]:
-        labels = settle([label for _, label in sections[number]])
-        kept += [text for (text, _), label in zip(sections[number], labels) if label == GOOD]
-    return "\n".join(kept)
+    for places_in_page in sections.values():
+        labels = settle([found[k][2] for k in places_in_page])
+        kept += [k for k, label in zip(places_in_page, labels) if label == GOOD]
+    return "\n".join(found[k][1] for k in sorted(kept))
 
 
 def extracted(html: Column | str) -> Column:

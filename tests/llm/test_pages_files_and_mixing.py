@@ -68,6 +68,14 @@ def test_end_tags_may_be_left_out(page, text):
     assert main_text(page) == text
 
 
+def test_a_story_outside_the_articles_stays():
+    cards = "<article><h2>More</h2></article>" * 2
+    assert main_text(f"{cards}<div><p>{STORY}</p><p>End.</p></div>{cards}") == f"More\nMore\n{STORY}\nEnd.\nMore\nMore"
+    story = "Это первый длинный абзац рассказа, который был написан для этой проверки, и в нём много слов."
+    assert main_text(f"<div><p>{story}</p></div><article><p>Ещё.</p></article>") == f"{story}\nЕщё."
+    assert main_text(f"<p>Log in</p><article><p>{STORY}</p></article><p>Top</p>") == STORY
+
+
 def arc(version: str, documents: list[tuple[str, bytes]]) -> bytes:
     """A made-up ARC archive."""
     about = f"{version} 0 test\nfields\n".encode()
