@@ -31,9 +31,17 @@ def name_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(stored(groups.where("doc_id != component_id").select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near-duplicates: the one with the smallest id, if any has one.
+
+    Rows are told apart by a number of their own, as ids may be missing or repeated.
+    """
+    rows = stored(docs.withColumn("row_id", F.monotonically_increasing_id()))
+    groups = simhash.near_duplicates(rows, "row_id").select(F.col("doc_id").alias("row_id"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
+    first = rows.select("row_id", "doc_id").join(groups, "row_id").groupBy("component_id").agg(F.min(order).alias("first"))
+    # The rows to drop are few, so the texts needn't be shuffled.
+    dropped = stored(rows.select("row_id").join(first.select("first.row_id"), "row_id", "left_anti"))
+    return rows.join(dropped, "row_id", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
