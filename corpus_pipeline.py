@@ -23,8 +23,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def name_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put the predicted language in ``lang``; drop documents in no language."""
+    """Put the predicted language in ``lang``; drop documents in no language.
+
+    Where no document names its language, there is nothing to predict from. Then only
+    documents without a letter are dropped, and ``lang`` stays as it is.
+    """
     model = language.train_language(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("found_language", language.language("text", model))
     named = found.where(F.col("found_language.lang") != language.UNKNOWN)
     return named.withColumn("lang", F.col("found_language.lang")).select(*docs.columns)

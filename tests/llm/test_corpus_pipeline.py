@@ -18,3 +18,9 @@ def test_one_document_of_each_group_stays(spark):
         ("no id at all", None),
         ("one text here", 7),
     ]
+
+
+def test_documents_stay_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "слова", None), (3, "12 + 3", None), (4, None, None)], SCHEMA)
+    kept = corpus_pipeline.name_language(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(1, None), (2, None)]
