@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ NOTICES = (
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
     ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -32,7 +36,23 @@ NOTICES = (
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright under CC0 1.0."),
 )
 LEAST_COSINE = 0.7
+#: For whole licences, which share much of their wording.
+LEAST_FULL_COSINE = 0.9
 LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying|notice)[^/]*$"
+#: Files that state the licence of their folder even if it isn't known: no notices of authors, no program code.
+STATES_LICENSE = r"(?i)(^|/)(un)?(licen[cs]e|copying)(?![^/]*\.(c|cc|cpp|cs|css|go|h|hpp|html|java|js|json|jsx|kt|php|pl|py|rb|rs|scala|sh|swift|tsx?|xml|ya?ml)$)[^/]*$"
+#: BSD licences begin alike, so where one stands in a file it is compared as a whole.
+BSD_TEXT = r"(?is)redistribution and use in source.{0,3000}?such\W+damage"
+WORD = "[a-z0-9]+"
+
+
+def full_texts() -> tuple[tuple[str, str], ...]:
+    """Whole licences by name."""
+    files = [f for f in resources.files("ledgerloom.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt")]
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files}
+    # But for one section it is the GPL under another name.
+    texts["AGPL-3.0"] = re.sub(r"(?i)GNU General Public", "GNU Affero General Public", texts["GPL-3.0"])
+    return tuple(sorted(texts.items()))
 
 
 def terms(text: Column) -> Column:
@@ -46,7 +66,7 @@ def telling_words() -> list[str]:
     What a notice shares with a passage bounds their cosine. So of each notice the
     words are taken, those of many notices first, until the rest alone stays below the least cosine.
     """
-    counts = [Counter(w for w in re.findall("[a-z0-9]+", text.lower()) if w not in STOP_WORDS) for _, text in NOTICES]
+    counts = [Counter(w for w in re.findall(WORD, text.lower()) if w not in STOP_WORDS) for _, text in NOTICES]
     seen = Counter(word for own in counts for word in own)
     chosen: set[str] = set()
     for own in counts:
@@ -61,9 +81,20 @@ def telling_words() -> list[str]:
     return sorted(chosen)
 
 
-def notice_terms(spark: SparkSession) -> DataFrame:
+def windows(text: Column, telling: str) -> Column:
+    """Runs of words, as long as each notice, from every start of a line or sentence with a telling word soon after."""
+    raw = max(len(re.findall(WORD, notice.lower())) for _, notice in NOTICES)
+    sizes = sorted({sum(w not in STOP_WORDS for w in re.findall(WORD, notice.lower())) for _, notice in NOTICES})
+    # The look-ahead takes the words without moving on, so that windows may overlap.
+    following = rf"(?m)(?:^|(?<=[.:;])\s)(?=((?:[^A-Za-z0-9]{{0,200}}+[A-Za-z0-9]++){{1,{raw}}}+))"
+    starts = F.filter(F.array_distinct(F.regexp_extract_all(text, F.lit(following), F.lit(1))), lambda x: x.rlike(telling))
+    runs = F.transform(starts, terms)
+    return F.flatten(F.transform(runs, lambda run: F.array(*(F.slice(run, 1, size) for size in sizes))))
+
+
+def notice_terms(spark: SparkSession, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
     """TF-IDF weights of the notices' words, each notice of length one: ``term, idf, notices``."""
-    known = F.array(*(F.struct(F.lit(k).alias("n"), F.lit(name).alias("license"), F.lit(text).alias("text")) for k, (name, text) in enumerate(NOTICES)))
+    known = F.array(*(F.struct(F.lit(k).alias("n"), F.lit(name).alias("license"), F.lit(text).alias("text")) for k, (name, text) in enumerate(notices)))
     counted = (
         spark.range(1)
         .select(F.inline(known))
@@ -71,7 +102,7 @@ def notice_terms(spark: SparkSession) -> DataFrame:
         .groupBy("n", "license", "term")
         .count()
     )
-    idf = F.log(F.lit(1.0 + len(NOTICES)) / (1 + F.count("*"))) + 1
+    idf = F.log(F.lit(1.0 + len(notices)) / (1 + F.count("*"))) + 1
     weighted = counted.join(counted.groupBy("term").agg(idf.alias("idf")), "term").withColumn("weight", F.col("count") * F.col("idf"))
     lengths = weighted.groupBy("n").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     return (
@@ -81,26 +112,12 @@ def notice_terms(spark: SparkSession) -> DataFrame:
     )
 
 
-def own_licenses(files: DataFrame) -> DataFrame:
-    """Licence of each file that holds a notice: ``path, license, score``.
-
-    Every line is compared with the notices; of a licence file, so is the whole text. The
-    score is the highest cosine of TF-IDF vectors, at least ``LEAST_COSINE``.
-    """
-    telling = rf"(?i)(?<![a-z0-9])({'|'.join(telling_words())})(?![a-z0-9])"
-    lines = F.split("text", "\n")
-    passages = F.when(F.col("path").rlike(LICENSE_FILE), F.array_append(lines, F.col("text"))).otherwise(lines)
-    words = (
-        files.where(F.col("path").isNotNull() & F.col("text").rlike(telling))
-        .select("path", F.posexplode(passages).alias("line", "passage"))
-        .where(F.col("passage").rlike(telling))
-        .select("path", "line", F.explode(terms(F.col("passage"))).alias("term"))
-        .groupBy("path", "line", "term")
-        .count()
-    )
-    unseen = F.lit(math.log(1.0 + len(NOTICES)) + 1)
-    # One row for each word of the notices above, so always small.
-    weighted = words.join(F.broadcast(notice_terms(files.sparkSession)), "term", "left").withColumn(
+def similar(passages: DataFrame, notices: tuple[tuple[str, str], ...], least: float) -> DataFrame:
+    """Best notice of each path among ``passages`` (``path, line, words``): ``path, best`` with score and licence."""
+    words = passages.select("path", "line", F.explode("words").alias("term")).groupBy("path", "line", "term").count()
+    unseen = F.lit(math.log(1.0 + len(notices)) + 1)
+    # One row for each word of the notices, so always small.
+    weighted = words.join(F.broadcast(notice_terms(passages.sparkSession, notices)), "term", "left").withColumn(
         "weight", F.col("count") * F.coalesce("idf", unseen)
     )
     lengths = weighted.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
@@ -110,8 +127,30 @@ def own_licenses(files: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("weight") * F.col("part")).alias("dot"))
     )
     scored = shared.join(lengths, ["path", "line"]).withColumn("score", F.round(F.col("dot") / F.col("length"), 9))
-    best = F.max(F.struct("score", "license"))
-    return scored.where(F.col("score") >= LEAST_COSINE).groupBy("path").agg(best.alias("best")).select("path", "best.license", "best.score")
+    return scored.where(F.col("score") >= least).groupBy("path").agg(F.max(F.struct("score", "license")).alias("best"))
+
+
+def own_licenses(files: DataFrame) -> DataFrame:
+    """Licence of each file that holds a notice: ``path, license, score``.
+
+    Every line is compared with the notices, and so is every run of words as long as a
+    notice that begins with a line or sentence, as headers are wrapped. Licence files are
+    also compared as a whole, with the notices and with whole licences; the latter count
+    first. The score is the highest cosine of TF-IDF vectors, at least ``LEAST_COSINE``.
+    """
+    telling = rf"(?i)(?<![a-z0-9])({'|'.join(telling_words())})(?![a-z0-9])"
+    text, is_license = F.col("text"), F.col("path").rlike(LICENSE_FILE)
+    lines = F.split(text, "\n")
+    passages = F.filter(F.when(is_license, F.array_append(lines, text)).otherwise(lines), lambda x: x.rlike(telling))
+    known = files.where(F.col("path").isNotNull() & text.rlike(telling))
+    short = known.select(
+        "path", F.posexplode(F.array_distinct(F.concat(F.transform(passages, terms), windows(text, telling)))).alias("line", "words")
+    )
+    whole = known.select("path", F.when(is_license, text).otherwise(F.regexp_extract("text", BSD_TEXT, 0)).alias("passage"))
+    full = whole.where("passage != ''").select("path", F.monotonically_increasing_id().alias("line"), terms(F.col("passage")).alias("words"))
+    found = similar(short, NOTICES, LEAST_COSINE).select("path", F.lit(0).alias("whole"), "best")
+    found = found.union(similar(full, full_texts(), LEAST_FULL_COSINE).select("path", F.lit(1), "best"))
+    return found.groupBy("path").agg(F.max_by("best", "whole").alias("best")).select("path", "best.license", "best.score")
 
 
 def folder(path: Column) -> Column:
@@ -123,12 +162,12 @@ def folder_licenses(folders: DataFrame, own: DataFrame) -> DataFrame:
     """Licence that each folder passes on: that of the nearest folder upwards with a licence file.
 
     Of several licence files in a folder the one with the highest score counts, then the
-    first by name. Returns ``folder, license, license_path``.
+    first by name. One without a known licence (null) counts last. Returns ``folder, license, license_path``.
     """
     declared = (
         own.where(F.col("path").rlike(LICENSE_FILE))
         .groupBy(folder(F.col("path")).alias("above"))
-        .agg(F.min(F.struct((-F.col("score")).alias("order"), F.col("path"), F.col("license"))).alias("found"))
+        .agg(F.min(F.struct((-F.coalesce("score", F.lit(0.0))).alias("order"), F.when(F.col("license").isNotNull(), F.col("path")).alias("path"), F.col("license"))).alias("found"))
     )
     parts = F.split("folder", "/")
     upwards = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda k: F.array_join(F.slice(parts, 1, k), "/"))
@@ -147,12 +186,15 @@ def scan_licenses(files: DataFrame) -> DataFrame:
     ``files`` has ``path`` (parts divided by slashes) and ``text``. Returns for each row
     ``path, license, score, license_path``: a file with a notice names itself as
     ``license_path``; one that inherits has no score; one without any licence has nulls.
+    Below a licence file with words of an unknown licence, nothing is inherited from above it.
     Null texts hold no notice; a null path has no licence. Repeated rows stay; an empty
     table gives an empty result. Other columns are not looked at.
     """
     own = stored(own_licenses(files))
     placed = files.select("path", folder(F.col("path")).alias("folder"))
-    passed_on = folder_licenses(placed.where("folder is not null").select("folder").distinct(), own)
+    unknown = files.where(F.col("path").rlike(STATES_LICENSE) & F.col("text").rlike(r"\w")).select("path").join(own, "path", "left_anti")
+    declared = own.unionByName(unknown, allowMissingColumns=True)
+    passed_on = folder_licenses(placed.where("folder is not null").select("folder").distinct(), declared)
     named = own.select("path", F.struct("license", "score").alias("own"))
     given = passed_on.select("folder", F.struct("license", "license_path").alias("given"))
     return (

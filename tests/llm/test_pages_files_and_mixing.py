@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -153,6 +154,27 @@ def test_every_notice_is_recognised(spark):
     assert got == {f"f{k}": name for k, (name, _) in enumerate(licenses.NOTICES)}
 
 
+def test_wrapped_headers_and_whole_licenses(spark):
+    whole = dict(licenses.full_texts())
+    wrap = lambda text, width: "\n".join(" * " + line for line in textwrap.wrap(text, width))
+    notices = [x for x in licenses.NOTICES if x[0] != "BSD-3-Clause"]
+    rows = [(f"src/{k}-{width}.c", f"/* Copyright 2020 A. Person\n{wrap(text, width)}\n */\nint main;", name) for k, (name, text) in enumerate(notices) for width in (30, 70)]
+    rows += [(f"{name}/COPYING", text, name) for name, text in whole.items()]
+    rows += [(f"src/{name}.c", f"/*\n{wrap(whole[name], 70)}\n*/\nint main;", name) for name in ("BSD-2-Clause", "BSD-3-Clause")]
+    found = licenses.own_licenses(spark.createDataFrame(rows, "path string, text string, license string").drop("license")).collect()
+    assert {r.path: r.license for r in found} == {path: name for path, _, name in rows}
+
+
+def test_an_unknown_license_is_not_replaced_by_one_from_above(spark):
+    rows = [("LICENSE", "Released under the MIT License."), ("a/LICENSE", "All rights reserved."), ("a/b/x.c", ""), ("c/NOTICE", "By us."), ("c/x.c", ""), ("d/license.py", "x = 1"), ("d/x.c", "")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {r.path: (r.license, r.license_path) for r in found if r.path.endswith("x.c")} == {
+        "a/b/x.c": (None, None),
+        "c/x.c": ("MIT", "LICENSE"),
+        "d/x.c": ("MIT", "LICENSE"),
+    }
+
+
 def shared_out(sizes: list[int], weights: list[int], most: int) -> list[float]:
     """Targets by resharing the excess until none is above its limit."""
     target, capped = [0.0] * len(sizes), set()
