@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import bpe, language, mixing, quality, simhash, topk, vectors, webtext
+from ledgerloom.llm import bpe, language, lexical, lines, mixing, negatives, quality, simhash, topk, vectors, webtext
 from ledgerloom.llm.frames import read
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -69,3 +69,21 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate embeddings of equal label: links and group of every vector."""
     return vectors.near_duplicates(read(spark, data_dir, "embeddings"))
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty documents that match each benchmark item's words best, among all documents."""
+    return lexical.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document, those dropped because an earlier document has them, and a digest of the rest."""
+    kept = lines.drop_shared_lines(read(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def vector_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector id, among all vectors."""
+    known = embeddings.where(topk.usable("embedding"))
+    whole = known.select("vec_id", "label", topk.whole_numbers("embedding", 256).alias("vector"))
+    return negatives.hard_negatives(whole, whole.where("vec_id % 100 = 0"))
