@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.plans import backtest
 from ledgerloom.plans import delivery as plan
 from ledgerloom.plans import forecasting as fc
 from ledgerloom.sources import Store, TableSet
@@ -104,6 +105,17 @@ def restaurant_order_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.write(series, "restaurant_order_forecast")
 
 
+def restaurant_expected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled forecast of every restaurant, times the share of days on which it has orders; writes the table."""
+    series = restaurant_order_forecast(spark, data_dir)
+    return Store(spark, data_dir).write(backtest.restaurant_expected_orders(series), "restaurant_expected_orders")
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = fc.HORIZON) -> DataFrame:
+    """Error of every forecast method on the last known days, when fitted on the days before."""
+    return backtest.forecast_backtest(_daily_restaurants(spark, data_dir), horizon)
+
+
 def forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out error of the pooled restaurant-day model."""
     return _pooled(spark, data_dir)[1]

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import pricing as plan
-from ledgerloom.plans import feed
+from ledgerloom.plans import feed, invoicing
 from ledgerloom.sources import Store, TableSet, upsert_latest
 from ledgerloom.sources.catalog import replace_tables
+from ledgerloom.sources.store import add_rows
 
 
 def payment_fees(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -70,6 +71,25 @@ def custom_rate_coverage(spark: SparkSession, data_dir: str, as_of=None) -> Data
     return plan.custom_rate_coverage(_fees_latest(spark, data_dir, as_of))
 
 
+def merchant_price_calendar(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Rates in force per merchant and method as periods that never overlap; writes the calendar table."""
+    t = TableSet(spark, data_dir)
+    return Store(spark, data_dir).write(plan.merchant_price_calendar(t.custom_pricing, t.default_pricing, as_of), "merchant_price_calendar")
+
+
+def merchant_invoices(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Monthly invoices per merchant, from a table of postings that only grows.
+
+    Each run posts the payments and corrections that arrived since the last one. A run with
+    a reporting date of its own keeps its own postings.
+    """
+    t, store = TableSet(spark, data_dir), Store(spark, data_dir)
+    name = "invoice_postings" if as_of is None else f"invoice_postings_{as_of}"
+    posted = store.read(name, invoicing.POSTINGS) if store.exists(name) else spark.createDataFrame([], invoicing.POSTINGS)
+    add_rows(store, name, invoicing.new_postings(t.transactions, t.custom_pricing, t.default_pricing, posted, as_of))
+    return invoicing.merchant_invoices(store.read(name, invoicing.POSTINGS))
+
+
 def pricing_changes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """History of rate changes per contract."""
     t = TableSet(spark, data_dir)

@@ -35,6 +35,16 @@ def weekly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.weekly_category_revenue(_prepared(spark, data_dir))
 
 
+def weekly_revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why weekly revenue changed: items sold, prices and discounts per category."""
+    return plan.weekly_revenue_drivers(_prepared(spark, data_dir))
+
+
+def discount_sales_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items sold per day with and without a discount, per category."""
+    return plan.discount_sales_uplift(_prepared(spark, data_dir))
+
+
 def weekly_waste_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly waste cost over cost of goods sold per level-1 product category."""
     return plan.weekly_waste_rate(_prepared(spark, data_dir))

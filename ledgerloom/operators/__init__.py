@@ -13,6 +13,7 @@ from ledgerloom.operators.frames import (
     preview,
     slice_rows,
 )
+from ledgerloom.operators.spans import elementary_spans, join_equal_neighbours
 from ledgerloom.operators.stats import (
     exact_quantiles,
     equal_width_histogram,
@@ -31,11 +32,13 @@ __all__ = [
     "preview",
     "slice_rows",
     "date_spine",
+    "elementary_spans",
     "equal_width_histogram",
     "exact_quantiles",
     "exclude_values",
     "fill_periods",
     "interval_left_join",
+    "join_equal_neighbours",
     "latest_per_key",
     "minmax_scale",
     "standardize",

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import as_of_date, month_start, share
-from ledgerloom.operators import interval_left_join, latest_per_key
+from ledgerloom.operators import elementary_spans, interval_left_join, join_equal_neighbours, latest_per_key
 
 AsOf = str | _dt.date | None
 
@@ -80,11 +80,19 @@ def match_rates(transactions: DataFrame, custom: DataFrame, default: DataFrame,
     """Valid payments left-joined to every matching contract and default period.
 
     One row per payment x matching contract x matching period; one row with
-    NULL rates when nothing matches. Contracts join on merchant and method, list
-    prices on method, each with the date range as a residual.
+    NULL rates when nothing matches.
+    """
+    return _match(valid_payments(transactions), custom, default, as_of)
+
+
+def _match(payments: DataFrame, custom: DataFrame, default: DataFrame, as_of: AsOf) -> DataFrame:
+    """Rows left-joined to every matching contract and default period.
+
+    Contracts join on merchant and method, list prices on method, each with the date
+    range as a residual.
     """
     contracted = interval_left_join(
-        valid_payments(transactions),
+        payments,
         _contracts(custom, as_of),
         [("customer_id", "c_customer_id"), ("payment_method_id", "c_method")],
         "payment_date", "c_starts_at", "c_ends_at",
@@ -156,16 +164,68 @@ FEE_COLUMNS = [
 
 def _winning_rates(transactions: DataFrame, custom: DataFrame, default: DataFrame, as_of: AsOf) -> DataFrame:
     """Each valid payment with the one contract and the one list period that count for it."""
-    return latest_per_key(
-        match_rates(transactions, custom, default, as_of),
-        ["payment_id"],
-        [
-            F.col("c_starts_at").desc_nulls_last(),
-            F.col("custom_pricing_id").desc_nulls_last(),
-            F.col("default_starts_at").desc_nulls_last(),
-            *_period_tie_break(),
-        ],
+    return latest_per_key(match_rates(transactions, custom, default, as_of), ["payment_id"], _winning_order())
+
+
+def _winning_order() -> list:
+    return [
+        F.col("c_starts_at").desc_nulls_last(),
+        F.col("custom_pricing_id").desc_nulls_last(),
+        F.col("default_starts_at").desc_nulls_last(),
+        *_period_tie_break(),
+    ]
+
+
+def version_fees(versions: DataFrame, custom: DataFrame, default: DataFrame, as_of: AsOf = None) -> DataFrame:
+    """Fee of every row of the feed, as if it were its payment's valid one.
+
+    ``versions`` has at most one row per ``payment_id`` and ``received_at``; all its columns are kept.
+    """
+    matched = _match(versions, custom, default, as_of)
+    return _with_fees(latest_per_key(matched, ["payment_id", "received_at"], _winning_order())).select(*versions.columns, "total_fee")
+
+
+def merchant_price_calendar(custom: DataFrame, default: DataFrame, as_of: AsOf = None) -> DataFrame:
+    """Rates in force per merchant and method with a contract, as periods that never overlap.
+
+    Any payment of such a merchant and method is priced by the one row whose ``valid_from``
+    to ``valid_to`` holds its day, with the same rates as in ``payment_fees_latest``. Days
+    that neither a contract nor a list period covers have no row.
+
+    The intervals of a merchant and method are cut into spans that each of them covers in
+    full or not at all. The winning contract and list period of a span are aggregates, so
+    contracts may overlap in any way. Spans are then joined where nothing changes.
+    """
+    keys = ["customer_id", "payment_method_id"]
+    contracts = _contracts(custom, as_of)
+    periods = _periods(default, as_of)
+    contract = F.struct("c_starts_at", "custom_pricing_id", "custom_fixed_rate", "custom_variable_rate")
+    period = F.struct("default_starts_at", "d_ends_at", "default_fixed_rate", "default_variable_rate")
+    own = contracts.select(
+        F.col("c_customer_id").alias("customer_id"), F.col("c_method").alias("payment_method_id"),
+        F.col("c_starts_at").alias("starts_at"), F.col("c_ends_at").alias("ends_at"), contract.alias("contract"),
+    )
+    listed = custom.select(*keys).distinct().join(periods, F.col("payment_method_id") == F.col("d_method")).select(
+        *keys, F.col("default_starts_at").alias("starts_at"), F.col("d_ends_at").alias("ends_at"), period.alias("period")
+    )
+    intervals = own.unionByName(listed, allowMissingColumns=True).where("starts_at <= ends_at")
+    covers = (F.col("starts_at") <= F.col("valid_from")) & (F.col("ends_at") >= F.col("valid_to"))
+    priced = (
+        elementary_spans(intervals, keys, "starts_at", "ends_at")
+        .join(intervals, keys)
+        .where(covers)
+        .groupBy(*keys, "valid_from", "valid_to")
+        .agg(F.max("contract").alias("contract"), F.max("period").alias("period"))
+        .select(
+            *keys,
+            "valid_from",
+            "valid_to",
+            "contract.custom_pricing_id",
+            F.coalesce("contract.custom_fixed_rate", "period.default_fixed_rate", _zero_rate()).alias("fixed_rate"),
+            F.coalesce("contract.custom_variable_rate", "period.default_variable_rate", _zero_rate()).alias("variable_rate"),
+        )
     )
+    return join_equal_neighbours(priced, keys, ["custom_pricing_id", "fixed_rate", "variable_rate"])
 
 
 def payment_fees_latest(

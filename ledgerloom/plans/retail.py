@@ -129,6 +129,74 @@ def weekly_waste_rate(prepared: DataFrame) -> DataFrame:
     return weekly.withColumn("waste_rate", share("waste_cost", "cogs_sold"))
 
 
+CATEGORY = ["category_level_0", "category_level_1", "category_level_2"]
+
+
+def weekly_revenue_drivers(prepared: DataFrame) -> DataFrame:
+    """Each category's weekly change in revenue, split into items sold, prices and discounts.
+
+    ``volume_effect`` is what the change in items would have brought at last week's revenue per
+    item, ``price_effect`` what changed list prices brought on this week's items, and
+    ``discount_effect`` the rest. A category that sold nothing in the week before has a
+    volume effect only. The effects add up to ``change``, and the changes of all
+    categories to the change of the shop's weekly revenue.
+
+    Every week's sums count for that week and, as those of the week before, for the next
+    one. One aggregation so meets both, also for categories that appear or vanish.
+    """
+    measures = {"num_of_sold_sku_items": "items", "revenue_before_discount": "before", "revenue_after_discount": "after"}
+    weekly = prepared.groupBy(*CATEGORY, week_end("date").alias("week_end")).agg(*[F.sum(c).alias(m) for c, m in measures.items()])
+
+    def counted(in_week: Column, own: bool) -> Column:
+        now = [F.when(F.lit(own), F.col(m)).alias(m) for m in measures.values()]
+        before = [F.when(F.lit(not own), F.col(m)).alias(f"last_{m}") for m in measures.values()]
+        return F.struct(in_week.alias("week_end"), *now, *before)
+
+    both = [*measures.values(), *[f"last_{m}" for m in measures.values()]]
+    first, last = (prepared.select(week_end(f("date"))).scalar() for f in (F.min, F.max))
+    sums = (
+        weekly.select(*CATEGORY, F.inline(F.array(counted(F.col("week_end"), True), counted(F.date_add("week_end", 7), False))))
+        .where((F.col("week_end") > first) & (F.col("week_end") <= last))
+        .groupBy(*CATEGORY, "week_end")
+        .agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in both])
+    )
+    items, before, revenue, last_items, last_before, last_revenue = (F.col(m).cast("double") for m in both)
+    change = F.col("after") - F.col("last_after")
+    sold = F.col("last_items") != 0
+    volume = F.when(sold, F.try_divide((items - last_items) * last_revenue, last_items)).otherwise(change.cast("double"))
+    price = F.when(sold, before - F.try_divide(items * last_before, last_items)).otherwise(0.0)
+    return (
+        sums.withColumns({"volume": volume, "price": price, "change": change})
+        .withColumn("discount", F.when(sold, F.col("change").cast("double") - F.col("volume") - F.col("price")).otherwise(0.0))
+        .select(
+            *CATEGORY,
+            "week_end",
+            F.col("after").cast(MONEY).alias("revenue"),
+            F.col("change").cast(MONEY),
+            *[F.round(effect, 6).alias(f"{effect}_effect") for effect in ("volume", "price", "discount")],
+        )
+    )
+
+
+def discount_sales_uplift(prepared: DataFrame) -> DataFrame:
+    """Mean items sold per day with and without a discount, per category.
+
+    A day counts as discounted if any of the category's records of that day has a discount.
+    ``uplift`` is the percentage by which discounted days sell more; NULL without days of
+    both kinds or without sales at full price.
+    """
+    daily = prepared.groupBy(*CATEGORY, "date").agg(
+        F.sum("num_of_sold_sku_items").alias("sold"), F.bool_or(F.col("discount_value_eur") > 0).alias("discounted")
+    )
+    days = daily.groupBy(*CATEGORY).agg(
+        F.count_if("discounted").alias("discounted_days"),
+        F.count_if(~F.col("discounted")).alias("full_price_days"),
+        F.avg(F.when(F.col("discounted"), F.col("sold"))).alias("sold_discounted"),
+        F.avg(F.when(~F.col("discounted"), F.col("sold"))).alias("sold_full_price"),
+    )
+    return days.withColumn("uplift", 100 * (F.try_divide("sold_discounted", "sold_full_price") - 1))
+
+
 def _rank(order: list[Column]) -> Column:
     # Applied to per-category summaries: one row per category.
     return F.row_number().over(Window.orderBy(*order)).cast("int")

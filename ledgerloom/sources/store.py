@@ -103,8 +103,10 @@ class Store:
         writer.parquet(path)
         return self.read(name)
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """Table ``name`` as stored; with a ``schema``, also if no files were written yet."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.path(name))
 
     def write_csv(self, df: DataFrame, name: str) -> str:
         """Replace CSV folder ``name`` (with a header row) by ``df``; returns its path."""
