@@ -4,50 +4,87 @@ trailing means and kernel densities."""
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.sources.store import cut_lineage
-
-def exact_quantiles(
-    df: DataFrame, col: str, probs: list[float], names: list[str] | None = None, pieces: int = 1000
-) -> DataFrame:
-    """Exact, linearly interpolated quantiles of a numeric column (NULLs ignored).
-
-    Returns one row with a double column per probability (``names`` or
-    ``q0``, ``q1`` ...), NULL for a column without values. The values are reduced
-    to counts of distinct values and cut into about ``pieces`` even ranges at approximate
-    quantiles. Running counts inside each range, on top of the totals of the ranges
-    before it, give every value its exact ranks. No task holds more than one range.
+#: Relative rank error of the approximate quantiles that narrow the search for an exact one.
+RANK_ERROR = 1e-4
+#: So many values are looked at one by one for each rank.
+FEW_VALUES = 100_000
+
+
+@dataclass
+class _Rank:
+    """A rank to be found, and what is known of it: it lies between two values, among ``inside``, after ``below`` others."""
+
+    column: str
+    rank: int
+    inside: int
+    below: int = 0
+    low: float | None = None
+    high: float | None = None
+
+    def values(self) -> Column:
+        x = F.col(self.column).cast("double")
+        bounds = [x > self.low if self.low is not None else None, x < self.high if self.high is not None else None]
+        return reduce(lambda found, bound: F.when(bound, found), [b for b in bounds if b is not None], x)
+
+    def edges(self) -> Column:
+        """Two values with the rank between them, most likely."""
+        at = (self.rank - self.below + 0.5) / self.inside
+        around = [min(1.0, max(0.0, at + d * RANK_ERROR)) for d in (-2, 2)]
+        return F.percentile_approx(self.values(), around, round(1 / RANK_ERROR))
+
+    def counts(self, low: float, high: float) -> Column:
+        """How many values lie below, at, between and above the edges, and those between if they are few."""
+        x = self.values()
+        between = (x > low) & (x < high)
+        few = self.inside * 4 * RANK_ERROR <= FEW_VALUES
+        listed = F.collect_list(F.when(between & F.lit(few), x))
+        return F.struct(F.count_if(x < low), F.count_if(x == low), F.count_if(between), F.count_if((x == high) & F.lit(high != low)), listed)
+
+    def narrowed(self, low: float, high: float, counts) -> float | _Rank:
+        """The value at the rank, or a smaller range that holds it."""
+        under, at_low, between, at_high, listed = counts
+        place = self.rank - self.below
+        if place < under:
+            return replace(self, high=low, inside=under)
+        if place < under + at_low:
+            return low
+        if place < under + at_low + between:
+            if len(listed) == between:
+                return sorted(listed)[place - under - at_low]
+            return replace(self, low=low, high=high, below=self.below + under + at_low, inside=between)
+        upto = under + at_low + between + at_high
+        return high if place < upto else replace(self, low=high, below=self.below + upto, inside=self.inside - upto)
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, list[float | None]]:
+    """Exact, linearly interpolated quantiles of numeric columns, NULL for a column without values.
+
+    All columns and quantiles are found together, and no value is shuffled. Approximate
+    quantiles give two values close to each wanted rank; counting what lies below, at and
+    between them gives exact ranks, and the few values between them hold the answer. Only if
+    they are still too many, the search goes on among them. ``df`` is read about three times.
     """
-    names = names or [f"q{i}" for i in range(len(probs))]
-    values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    counts = cut_lineage(values.groupBy("v").agg(F.count(F.lit(1)).alias("c")))
-    cuts, n = counts.agg(F.percentile_approx("v", [i / pieces for i in range(1, pieces)]), F.sum("c")).first()
-    # Only where the ranges begin depends on the cuts, never the result.
-    splits = [-math.inf, *sorted({0.0, *(x for x in cuts or [] if math.isfinite(x))}), math.inf]
-    cut_up = Bucketizer(splits=splits, inputCol="v", outputCol="piece", handleInvalid="keep").transform(counts)
-    # One row per range reaches this window.
-    earlier = Window.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    before = cut_up.groupBy("piece").agg(F.sum("c").alias("total")).select(
-        "piece", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before")
-    )
-    running = F.sum("c").over(Window.partitionBy("piece").orderBy("v"))
-    ranked = cut_up.withColumn("running", running).join(before, "piece").select(
-        "v", "c", (F.col("before") + F.col("running")).alias("end")
-    )
-
-    def at(rank: int) -> Column:
-        return F.max(F.when((F.col("end") > rank) & (F.col("end") - F.col("c") <= rank), F.col("v")))
-
-    def quantile(p: float) -> Column:
-        rank = p * ((n or 1) - 1)
-        low = math.floor(rank)
-        return at(low) if rank == low else at(low) + (at(low + 1) - at(low)) * (rank - low)
-
-    return ranked.agg(*[quantile(p).alias(name) for p, name in zip(probs, names)])
+    sizes = df.agg(*[F.count(F.col(c).cast("double")) for c in columns]).first()
+    places = {c: [p * (n - 1) for p in probs] for c, n in zip(columns, sizes) if n}
+    wanted = {(c, r) for c, own in places.items() for p in own for r in (math.floor(p), math.ceil(p))}
+    number = dict(zip(columns, sizes))
+    found = {key: _Rank(*key, inside=number[key[0]]) for key in sorted(wanted)}
+    while open_ranks := {key: r for key, r in found.items() if isinstance(r, _Rank)}:
+        edges = df.agg(*[r.edges() for r in open_ranks.values()]).first()
+        counts = df.agg(*[r.counts(*e) for r, e in zip(open_ranks.values(), edges)]).first()
+        found |= {key: r.narrowed(*e, c) for (key, r), e, c in zip(open_ranks.items(), edges, counts)}
+
+    def at(column: str, place: float) -> float:
+        low, high = found[column, math.floor(place)], found[column, math.ceil(place)]
+        return low if low == high else low + (high - low) * (place - math.floor(place))
+
+    return {c: [at(c, p) for p in places[c]] if c in places else [None] * len(probs) for c in columns}
 
 
 def equal_width_histogram(df: DataFrame, col: str, bins: int) -> DataFrame:

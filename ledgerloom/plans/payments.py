@@ -561,8 +561,7 @@ def ticket_outliers(medians: DataFrame, k: float = 1.5) -> DataFrame:
     are computed once and stored, since both the quartiles and the flags read them.
     """
     medians = cut_lineage(medians)
-    q = exact_quantiles(medians, "median_ticket", [0.25, 0.75], ["q1", "q3"])
-    q1, q3 = q.select("q1").scalar(), q.select("q3").scalar()
+    q1, q3 = (F.lit(q).cast("double") for q in exact_quantiles(medians, ["median_ticket"], [0.25, 0.75])["median_ticket"])
     iqr = q3 - q1
     x = F.col("median_ticket")
     low = x < q1 - F.lit(k) * iqr

@@ -119,37 +119,23 @@ def date_validity(df: DataFrame) -> DataFrame:
 
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per column."""
-    out = None
-    for c in cols:
+    quartiles = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
+
+    def summary(c: str):
         x = F.col(c).cast("double")
-        q = exact_quantiles(df, c, [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
-        row = df.agg(
-            F.count(x).alias("count"),
-            F.avg(x).alias("mean"),
-            F.stddev_samp(x).alias("std"),
-            F.min(x).alias("min"),
-            F.max(x).alias("max"),
-        ).select(
-            F.lit(c).alias("column_name"),
-            "count",
-            "mean",
-            "std",
-            "min",
-            q.select("q25").scalar().alias("q25"),
-            q.select("q50").scalar().alias("q50"),
-            q.select("q75").scalar().alias("q75"),
-            "max",
-        )
-        out = row if out is None else out.unionByName(row)
-    return out
+        known = [F.lit(q).cast("double") for q in quartiles[c]]
+        return F.struct(
+            F.lit(c), F.count(x), F.avg(x), F.stddev_samp(x), F.min(x), *known, F.max(x)
+        ).cast("struct<column_name:string,count:bigint,mean:double,std:double,min:double,q25:double,q50:double,q75:double,max:double>")
+
+    return df.agg(F.array(*[summary(c) for c in cols]).alias("rows")).select(F.inline("rows"))
 
 
 def volume_box_summary(df: DataFrame, col: str = "total_volume", k: float = 1.5) -> DataFrame:
     """Box-plot numbers: exact quartiles, IQR, whiskers at the furthest values inside
     k x IQR from the quartiles, and the count of values beyond the whiskers."""
     v = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    q = exact_quantiles(v, "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
-    q1, med, q3 = q.select("q1").scalar(), q.select("median").scalar(), q.select("q3").scalar()
+    q1, med, q3 = (F.lit(q).cast("double") for q in exact_quantiles(v, ["v"], [0.25, 0.5, 0.75])["v"])
     iqr = q3 - q1
     lo_fence, hi_fence = q1 - F.lit(k) * iqr, q3 + F.lit(k) * iqr
     whiskers = v.agg(

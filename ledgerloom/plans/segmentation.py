@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import standardize
@@ -19,38 +17,93 @@ def standardized_features(features: DataFrame, cols: list[str] = FEATURES) -> Da
     return standardize(features.select("customer_id", *cols), cols)
 
 
-def kmeans_segments(
-    features: DataFrame, cols: list[str], k: int = 10, seed: int = 42, runs: int = 3, max_iter: int = 300
-) -> DataFrame:
-    """One cluster per merchant from k-means on ``cols``.
+#: The starts are looked for on a summary of at most so many weighted points.
+SUMMARY_POINTS = 4096
 
-    ``k`` is lowered to the number of distinct points when there are fewer.
-    Lloyd iterations run until no centroid moves by over 1e-9: a run that needs more than ``max_iter``
-    is repeated with twice as many. The best of ``runs`` seeded starts (lowest within-cluster sum of squares)
-    is kept. Training is distributed by MLlib; only centroids reach the driver.
-    """
-    data = VectorAssembler(inputCols=cols, outputCol="features").transform(
-        features.select("customer_id", *cols).na.drop(subset=cols)
-    )
-    # Lloyd iterations rescan the points many times: keep them in executor memory.
-    kept = data.persist()
-    distinct_points = kept.select(*cols).distinct().count()
-    k_eff = max(1, min(k, distinct_points))
 
-    def fit(i: int):
-        limit = max_iter
+def _summary(points: DataFrame, cols: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct points with their numbers or, if they are too many, the means of the cells of a grid.
+
+    The grid is the finest that leaves few enough cells. Every point counts, so that rare far
+    ones keep a cell of their own, and nothing depends on how the rows are dealt out.
+    """
+    cell = [F.col(c) for c in cols]
+    distinct = points.select(*cols).distinct().count()
+    if distinct > SUMMARY_POINTS:
+        bounds = points.agg(*[f(c) for c in cols for f in (F.min, F.max)]).first()
+        spans = [(low, (high - low) or 1.0) for low, high in zip(bounds[::2], bounds[1::2])]
+        grids = [[F.floor((F.col(c) - low) / width * 2**fine) for c, (low, width) in zip(cols, spans)] for fine in range(24)]
+        cells = points.agg(*[F.approx_count_distinct(F.struct(*grid)) for grid in grids]).first()
+        cell = grids[max((k for k, n in enumerate(cells) if n <= SUMMARY_POINTS), default=0)]
+    found = points.groupBy(*[c.alias(f"cell_{k}") for k, c in enumerate(cell)]).agg(F.count(F.lit(1)), *[F.avg(c) for c in cols])
+    table = np.array(sorted(tuple(row)[len(cols) :] for row in found.collect()), float).reshape(-1, 1 + len(cols))
+    return table[:, 1:], table[:, 0]
+
+
+def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return sum((points[:, None, d] - centres[None, :, d]) ** 2 for d in range(points.shape[1]))
+
+
+def _starting_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int, tries: int) -> np.ndarray:
+    """Centres of the best of many k-means runs on weighted points, each started by k-means++."""
+    best, least = points[:k], np.inf
+    for attempt in range(tries):
+        rng = np.random.default_rng([seed, attempt])
+        centres = points[rng.choice(len(points), 1, p=weights / weights.sum())]
+        while len(centres) < k:
+            far = weights * _distances(points, centres).min(axis=1)
+            centres = np.vstack([centres, points[rng.choice(len(points), p=far / far.sum())]])
+        cost = np.inf
         while True:
-            model = KMeans(k=k_eff, seed=seed + i, maxIter=limit, tol=1e-9, predictionCol="cluster").fit(kept)
-            if model.summary.numIter < limit:
-                return model.summary.trainingCost, i, model
-            limit *= 2
-
-    # The seeded runs are independent Spark jobs: submit them side by side.
-    with ThreadPoolExecutor(max_workers=runs) as pool:
-        fits = list(pool.map(fit, range(runs)))
-    _, _, best = min(fits, key=lambda f: (f[0], f[1]))
+            apart = _distances(points, centres)
+            own = apart.argmin(axis=1)
+            now = weights @ apart[np.arange(len(points)), own]
+            if now >= cost * (1 - 1e-9):
+                break
+            cost, size = now, np.bincount(own, weights, k)
+            sums = np.stack([np.bincount(own, weights * x, k) for x in points.T], axis=1)
+            centres = np.where(size[:, None] > 0, sums / np.maximum(size, 1e-300)[:, None], centres)
+        if now < least:
+            best, least = centres, now
+    return best
+
+
+def _nearest(cols: list[str], centres: np.ndarray) -> Column:
+    """Number of the centre nearest to a row."""
+
+    @F.pandas_udf("int")
+    def column(*values: pd.Series) -> pd.Series:
+        return pd.Series(_distances(np.stack(values, axis=1), centres).argmin(axis=1))
+
+    return column(*cols)
+
+
+def kmeans_segments(features: DataFrame, cols: list[str], k: int = 10, seed: int = 42, tries: int = 10) -> DataFrame:
+    """One cluster per merchant from k-means on ``cols``.
+
+    ``k`` is lowered to the number of distinct points when there are fewer. The starts are
+    the best of ``tries`` runs on a small summary of all points, so the result doesn't depend
+    on how the rows are partitioned. From there, all rows are assigned to their nearest
+    centre and the centres moved to the means of their rows, until none moves by over 1e-9.
+    """
+    points = features.select("customer_id", *cols).na.drop(subset=cols)
+    # Every round reads the points again: keep them in executor memory.
+    kept = points.persist()
+    summary, weights = _summary(kept, cols)
+    k = min(k, len(summary))
+    if k == 0:
+        return points.select("customer_id", F.lit(0).alias("cluster"))
+    centres = _starting_centres(summary, weights, k, seed, tries)
+    while True:
+        means = kept.groupBy(_nearest(cols, centres).alias("cluster")).agg(*[F.avg(c) for c in cols]).collect()
+        moved = centres.copy()
+        for cluster, *mean in means:
+            moved[cluster] = mean
+        if np.abs(moved - centres).max() <= 1e-9:
+            break
+        centres = moved
     kept.unpersist()
-    return best.transform(data).select("customer_id", F.col("cluster").cast("int"))
+    return points.select("customer_id", _nearest(cols, centres).alias("cluster"))
 
 
 def cluster_sizes(segments: DataFrame, k: int | None = None) -> DataFrame:

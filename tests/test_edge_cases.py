@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import clean_text, normalize_name
-from ledgerloom.operators import exact_quantiles
+from ledgerloom.operators import exact_quantiles, stats
 from ledgerloom.operators.stats import equal_width_histogram, trailing_mean
 from ledgerloom.plans import delivery, forecasting, payments, pricing, quality, retail
 from tests.helpers import D, M, table
@@ -171,19 +171,21 @@ def test_ticket_outliers_fences(spark):
 
 def test_exact_quantiles_interpolate_like_linear_rule(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "v double")
-    q = exact_quantiles(df, "v", [0.25, 0.5, 0.75], ["a", "b", "c"]).first()
-    assert (q.a, q.b, q.c) == (1.75, 2.5, 4.75)
+    assert exact_quantiles(df, ["v"], [0.25, 0.5, 0.75]) == {"v": [1.75, 2.5, 4.75]}
 
 
-@pytest.mark.parametrize("pieces", [2, 50, 1000])
-def test_exact_quantiles_match_numpy(spark, pieces):
+@pytest.mark.parametrize("error, few", [(1e-4, 100_000), (0.05, 300), (0.1, 100)])
+def test_exact_quantiles_match_numpy(spark, monkeypatch, error, few):
+    monkeypatch.setattr(stats, "RANK_ERROR", error)
+    monkeypatch.setattr(stats, "FEW_VALUES", few)
     rng = np.random.default_rng(7)
     values = np.concatenate([rng.normal(size=3000), np.zeros(500), rng.integers(0, 5, 500)]).round(3)
-    df = spark.createDataFrame([(float(v),) for v in values], "v double").repartition(7)
+    others = rng.integers(-3, 3, 4000) * 10
+    df = spark.createDataFrame([(float(v), int(w)) for v, w in zip(values, others)], "v double, w int").repartition(7)
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = exact_quantiles(df, "v", probs, pieces=pieces).first()
-    want = np.quantile(values, probs)
-    assert list(got) == pytest.approx(list(want), abs=1e-12)
+    got = exact_quantiles(df, ["v", "w"], probs)
+    assert got["v"] == pytest.approx(list(np.quantile(values, probs)), abs=1e-12)
+    assert got["w"] == pytest.approx(list(np.quantile(others, probs)), abs=1e-12)
 
 
 def test_histogram_keeps_empty_bins_and_closes_last(spark):
@@ -286,7 +288,7 @@ def test_split_depends_only_on_key(spark):
 
 
 def test_exact_quantiles_of_nothing_are_null(spark):
-    assert list(exact_quantiles(spark.createDataFrame([(None,)], "v double"), "v", [0.5, 0.9]).first()) == [None, None]
+    assert exact_quantiles(spark.createDataFrame([(None,)], "v double"), ["v"], [0.5, 0.9]) == {"v": [None, None]}
 
 
 def test_fee_variance_compares_contracts_with_list_prices(spark):

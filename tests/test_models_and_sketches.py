@@ -7,6 +7,8 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from ledgerloom.jobs import payments as payment_jobs
@@ -121,3 +123,21 @@ def test_k100_uses_at_most_the_distinct_points(spark, data_root):
     clusters = seg.select("cluster").distinct().count()
     assert clusters <= min(100, distinct)
     assert seg.count() == feats.count()
+
+
+def _cost(seg, feats, cols):
+    """Within-cluster sum of squares."""
+    table = seg.join(feats, "customer_id").toPandas()
+    return ((table[cols] - table.groupby("cluster")[cols].transform("mean")) ** 2).to_numpy().sum()
+
+
+@pytest.mark.parametrize("summary_points", [4096, 300])
+def test_kmeans_is_as_good_as_the_best_of_many_runs_at_any_partitioning(spark, data_root, monkeypatch, summary_points):
+    monkeypatch.setattr(segmentation, "SUMMARY_POINTS", summary_points)
+    cols = segmentation.FEATURES
+    feats = payment_jobs.standardized_customer_features(spark, str(data_root / "sf0.1")).checkpoint()
+    data = VectorAssembler(inputCols=cols, outputCol="features").transform(feats).persist()
+    best = min(KMeans(k=10, seed=seed, maxIter=100).fit(data).summary.trainingCost for seed in range(8))
+    for partitions in (1, 4, 8):
+        found = segmentation.kmeans_segments(feats.repartition(partitions), cols, k=10)
+        assert _cost(found, feats, cols) <= 1.1 * best
