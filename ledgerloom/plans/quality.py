@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,84 +15,55 @@ from ledgerloom.operators.stats import equal_width_histogram
 _NUMERIC = (T.IntegralType, T.DecimalType)
 
 
-def _display(field: T.StructField):
-    c = F.col(field.name)
+def _display(field: T.StructField, value: Column) -> Column:
     if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    return c.cast("string")
+        return F.date_format(value, "yyyy-MM-dd HH:mm:ss")
+    return value.cast("string")
+
+
+def _value_counts(df: DataFrame, field: T.StructField) -> DataFrame:
+    """Rows, NULLs, distinct values and mode of one column, counted in its own type."""
+    value, count = F.col("value"), F.col("count")
+    order = F.when(value.isNotNull(), F.struct(-count, value))
+    return df.groupBy(F.col(field.name).alias("value")).agg(F.count(F.lit(1)).alias("count")).agg(
+        F.lit(field.name).alias("column_name"),
+        F.lit(field.dataType.simpleString()).alias("data_type"),
+        F.lit(isinstance(field.dataType, _NUMERIC)).alias("is_numeric"),
+        F.coalesce(F.sum("count"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(value.isNull(), count)), F.lit(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+        F.min_by(_display(field, value), order).alias("mode"),
+    )
 
 
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: type, NULLs, distinct values, duplicates, mode and a numeric summary.
 
-    Every value is keyed by its full-precision text in one shuffle of
-    (column, value) counts; the mode is the most frequent non-NULL value,
-    the smallest (in the column's own order) on ties. Numeric summaries come
-    from one pass of stable moment aggregates over the raw columns.
+    The mode is the most frequent non-NULL value, the smallest (in the column's own order) on
+    ties. Each column is read and counted by itself, so only its distinct values are
+    shuffled. Numeric summaries come from one pass over all numeric columns.
     """
     fields = df.schema.fields
-    cells = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(f.name).alias("column_name"),
-                    F.col(f.name).cast("string").alias("key"),
-                    _display(f).alias("shown"),
-                    (F.col(f.name).cast("double") if isinstance(f.dataType, _NUMERIC) else F.lit(None).cast("double")).alias("num"),
-                )
-                for f in fields
-            ]
-        )
-    ).alias("cell")
-    freq = df.select(cells).select("cell.*").groupBy("column_name", "key", "shown", "num").agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
-    present = F.col("key").isNotNull()
-    per_col = freq.groupBy("column_name").agg(
-        F.sum("cnt").alias("rows"),
-        F.coalesce(F.sum(F.when(~present, F.col("cnt"))), F.lit(0)).cast("long").alias("nulls"),
-        F.count_if(present).alias("distinct_values"),
-        F.min_by(
-            F.when(present, F.col("shown")),
-            F.when(present, F.struct(-F.col("cnt"), F.col("num"), F.col("key"))),
-        ).alias("mode"),
-    )
     numeric = [f.name for f in fields if isinstance(f.dataType, _NUMERIC)]
-    spark = df.sparkSession
-    meta = spark.createDataFrame(
-        [(f.name, i, f.dataType.simpleString(), isinstance(f.dataType, _NUMERIC)) for i, f in enumerate(fields)],
-        "column_name string, position int, data_type string, is_numeric boolean",
-    )
-    if numeric:
-        stats = df.select(
-            F.explode(
-                F.array(
-                    *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in numeric]
-                )
-            ).alias("s")
-        ).select("s.*").groupBy("column_name").agg(
-            F.avg("x").alias("mean"),
-            F.min("x").alias("min_value"),
-            F.max("x").alias("max_value"),
-            F.stddev_samp("x").alias("stddev"),
-        )
-    else:
-        stats = spark.createDataFrame([], "column_name string, mean double, min_value double, max_value double, stddev double")
-    out = meta.join(per_col, "column_name", "left").join(stats, "column_name", "left")
-    return out.select(
+    measures = {"mean": F.avg, "min_value": F.min, "max_value": F.max, "stddev": F.stddev_samp}
+    summaries = [
+        F.struct(F.lit(c).alias("column_name"), *[f(F.col(c).cast("double")).alias(m) for m, f in measures.items()]) for c in numeric
+    ]
+    nothing = F.struct(F.lit("").alias("column_name"), *[F.lit(None).cast("double").alias(m) for m in measures])
+    stats = df.agg(F.array(*(summaries or [nothing])).alias("rows")).select(F.inline("rows"))
+    counted = reduce(DataFrame.union, [_value_counts(df, f) for f in fields])
+    duplicates = F.col("rows") - F.col("distinct_values")
+    return counted.join(stats, "column_name", "left").select(
         "column_name",
         "data_type",
-        F.coalesce("nulls", F.lit(0)).cast("long").alias("nulls"),
-        F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
+        "nulls",
+        "distinct_values",
         F.try_divide(F.col("distinct_values").cast("double"), F.col("rows").cast("double")).alias("distinct_ratio"),
-        (F.col("rows") - F.col("distinct_values")).cast("long").alias("duplicates"),
-        ((F.col("rows") - F.col("distinct_values")) > 0).alias("has_duplicates"),
+        duplicates.alias("duplicates"),
+        (duplicates > 0).alias("has_duplicates"),
         "mode",
         "is_numeric",
-        "mean",
-        "min_value",
-        "max_value",
-        "stddev",
+        *measures,
     )
 
 
