@@ -54,8 +54,12 @@ class Vocabulary:
     def _tokens(self) -> dict[int, bytes]:
         return {rank: token for token, rank in self.ranks.items()}
 
+    @cached_property
+    def digest(self) -> str:
+        return hashlib.sha256(repr(sorted(self.ranks.items())).encode()).hexdigest()
+
     def __getstate__(self):
-        return {"ranks": self.ranks}
+        return {"ranks": self.ranks, "digest": self.digest}
 
     @cached_property
     def _bytes(self) -> tuple[np.ndarray, np.ndarray]:
@@ -159,6 +163,10 @@ class Vocabulary:
         return b"".join(map(self._tokens.__getitem__, ids.tolist()))
 
 
+#: What a Python worker keeps from one task to the next: vocabularies by digest, with the words met so far.
+_KEPT: dict[str, tuple[Vocabulary, dict[str, bytes]]] = {}
+
+
 def _batches(texts: pd.Series, most_chars: int) -> Iterator[list[str]]:
     """The texts in order, in lists of about ``most_chars`` characters; null as empty."""
     held, size = [], 0
@@ -188,7 +196,7 @@ def encoded(
     vocabulary: Vocabulary,
     keep_ids: bool = True,
     most_chars: int = 500_000,
-    most_words: int = 200_000,
+    most_words: int = 500_000,
 ) -> Column:
     """Encode a text column, and decode the ids again to check them.
 
@@ -196,18 +204,18 @@ def encoded(
     unsigned 32-bit integers) and ``decoded_sha256`` (of the decoded bytes). Without
     ``keep_ids`` the first is left out. Null texts count as empty.
 
-    Merges run over about ``most_chars`` characters at once, and a task remembers about
-    ``most_words`` words at most; neither changes the result.
+    Merges run over about ``most_chars`` characters at once, and a Python worker remembers
+    about ``most_words`` words at most, over all its tasks; neither changes the result.
     """
     fields = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 
-    def row(ids: np.ndarray) -> tuple:
+    def row(ids: np.ndarray, vocabulary: Vocabulary) -> tuple:
         digests = (hashlib.sha256(x).hexdigest() for x in (ids.tobytes(), vocabulary.decode(ids)))
         return (*([ids.astype("int32")] if keep_ids else []), len(ids), *digests)
 
     @F.pandas_udf(f"token_ids array<int>, {fields}" if keep_ids else fields)
     def column(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known: dict[str, bytes] = {}
+        kept, known = _KEPT.setdefault(vocabulary.digest, (vocabulary, {}))
         names = ["token_ids"] * keep_ids + ["n_tokens", "ids_sha256", "decoded_sha256"]
         for texts in batches:
             if not len(texts):
@@ -215,8 +223,8 @@ def encoded(
             for some in _batches(texts, most_chars):
                 if len(known) > most_words:
                     known.clear()
-                    vocabulary._pairs.clear()
+                    kept._pairs.clear()
                 # Passed on bit by bit, so that a task never holds the tokens of a whole batch.
-                yield pd.DataFrame(list(map(row, vocabulary.encode(some, known))), columns=names)
+                yield pd.DataFrame([row(ids, kept) for ids in kept.encode(some, known)], columns=names)
 
     return column(text)
