@@ -38,6 +38,17 @@ def splitter() -> re.Pattern:
     )
 
 
+@cache
+def runs() -> re.Pattern:
+    """A text's runs between white space, each with one space before it, and the white space left.
+
+    Every border of a run is also one of ``splitter``'s, whatever stands around it, so a
+    run that comes again needn't be split again.
+    """
+    space = _members("White_Space")
+    return re.compile(f" ?[^{space}]+|[{space}]+(?![^{space}])|[{space}]+")
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ranks from a rank file: a base64 token and its rank on each line."""
     with open(path, "rb") as lines:
@@ -147,17 +158,19 @@ class Vocabulary:
         return [ids[i:j] for i, j in zip(cuts, cuts[1:])]
 
     def encode(self, texts: list[str], known: dict[str, bytes]) -> list[np.ndarray]:
-        """Token ids of each text. ``known`` keeps the words of earlier batches.
+        """Token ids of each text. ``known`` keeps the words and runs of earlier batches.
 
         A word that is itself a token is taken whole; the others are merged together.
         """
-        split = [splitter().findall(text) for text in texts]
-        new = {w: w.encode("utf-8", "replace") for w in set(chain.from_iterable(split)) if w not in known}
-        known.update({w: self.ranks[raw].to_bytes(4, "little") for w, raw in new.items() if raw in self.ranks})
-        rest = [w for w in new if w not in known]
+        split = [runs().findall(text) for text in texts]
+        new = {run: splitter().findall(run) for run in set(chain.from_iterable(split)) if run not in known}
+        words = {w: w.encode("utf-8", "replace") for w in set(chain.from_iterable(new.values())) if w not in known}
+        known.update({w: self.ranks[raw].to_bytes(4, "little") for w, raw in words.items() if raw in self.ranks})
+        rest = [w for w in words if w not in known]
         if rest:
-            known.update(zip(rest, self.merge([new[w] for w in rest])))
-        return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
+            known.update(zip(rest, self.merge([words[w] for w in rest])))
+        known.update({run: b"".join(map(known.__getitem__, own)) for run, own in new.items()})
+        return [np.frombuffer(b"".join(map(known.__getitem__, own)), "<u4") for own in split]
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self._tokens.__getitem__, ids.tolist()))
