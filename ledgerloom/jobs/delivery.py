@@ -69,6 +69,13 @@ def cancellation_hotspots(
     return plan.cancellation_hotspots(plan.restaurant_cancellations(_orders(spark, data_dir), reason), min_orders_share)
 
 
+def cancellation_alerts(
+    spark: SparkSession, data_dir: str, n: int = 7, min_orders_share: float = 3, reason: str = plan.RESTAURANT_REQUEST
+) -> DataFrame:
+    """When restaurants began to fail unusually many orders on their own request, and for how long."""
+    return plan.cancellation_alerts(restaurant_daily_cancellations(spark, data_dir, reason), n, min_orders_share)
+
+
 def scaled_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily country orders scaled within each country."""
     return plan.scaled_daily_orders(plan.daily_country_orders(_orders(spark, data_dir)))

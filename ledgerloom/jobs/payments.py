@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.plans import payments as plan
+from ledgerloom.plans import retention
 from ledgerloom.plans import segmentation as seg
 from ledgerloom.sources import Store, TableSet
 from ledgerloom.sources.csv import csv_scan
@@ -152,6 +153,33 @@ def mature_cohorts(spark: SparkSession, data_dir: str, min_age: int = 1, monthly
     return plan.mature_cohorts(payback, min_age)
 
 
+def cohort_return_target(
+    spark: SparkSession, data_dir: str, target: float = 3, min_age: int = 1, monthly_spend: float = 10000.0
+) -> DataFrame:
+    """When each cohort had returned ``target`` times its monthly acquisition spend."""
+    return retention.cohort_return_target(mature_cohorts(spark, data_dir, min_age, monthly_spend), target)
+
+
+def cohort_payback_forecast(spark: SparkSession, data_dir: str, monthly_spend: float = 10000.0, target: float = 3) -> DataFrame:
+    """Payback curves of young cohorts, continued by what is typical of their channel."""
+    return retention.cohort_payback_forecast(cohort_activity(spark, data_dir), monthly_spend, target)
+
+
+def monthly_commission_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of monthly commission per channel by new, kept, returned and lost merchants."""
+    return retention.monthly_commission_drivers(_panel(spark, data_dir))
+
+
+def merchant_idle_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of each merchant to make no payments next month.
+
+    Writes the error on the last known month, which the measured model has not seen, to ``merchant_idle_risk_error``.
+    """
+    risk, error = retention.merchant_idle_risk(_panel(spark, data_dir))
+    Store(spark, data_dir).write(error, "merchant_idle_risk_error")
+    return risk
+
+
 def _gaps(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     t = TableSet(spark, data_dir)
     never = plan.never_paid_customers(t.merchants, t.payments)

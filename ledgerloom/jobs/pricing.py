@@ -90,6 +90,12 @@ def merchant_invoices(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
     return invoicing.merchant_invoices(store.read(name, invoicing.POSTINGS))
 
 
+def price_change_effect(spark: SparkSession, data_dir: str, as_of=None, days: int = 90) -> DataFrame:
+    """Whether merchants pay more or less often after a contract starts, against those without contracts."""
+    t = TableSet(spark, data_dir)
+    return plan.price_change_effect(t.transactions, t.custom_pricing, t.default_pricing, as_of, days)
+
+
 def pricing_changes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """History of rate changes per contract."""
     t = TableSet(spark, data_dir)

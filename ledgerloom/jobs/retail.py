@@ -25,6 +25,11 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.daily_revenue(_prepared(spark, data_dir))
 
 
+def revenue_spikes(spark: SparkSession, data_dir: str, n: int = 28, k: float = 1.5) -> DataFrame:
+    """Days on which revenue jumped or dropped out of line, for the shop and its categories."""
+    return plan.revenue_spikes(_prepared(spark, data_dir), n, k)
+
+
 def weekly_revenue(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
     """Revenue per week, empty weeks as 0."""
     return plan.weekly_revenue(_prepared(spark, data_dir), since)

@@ -167,6 +167,48 @@ def cancellation_hotspots(per_restaurant: DataFrame, min_orders_share: float = 3
     )
 
 
+def cancellation_alerts(daily: DataFrame, n: int = 7, min_orders_share: float = 3) -> DataFrame:
+    """Runs of days on which a restaurant asks to fail more of its failed orders than is usual in its country.
+
+    ``daily`` comes from ``restaurant_daily_cancellations``. Each day is judged by the ``n``
+    days that end with it, so later orders never move the start of an alert. Restaurants with
+    at most ``min_orders_share`` percent of their country's orders raise none.
+    """
+    daily = daily.where("country != ''")
+    first, last = (daily.select(bound("date")).scalar() for bound in (F.min, F.max))
+    restaurant = ["country", "restaurant_id"]
+    recent = (
+        daily.withColumn("day", F.explode(F.sequence("date", F.date_add("date", n - 1))))
+        .where(F.col("day").between(F.date_add(first, n - 1), last))
+        .groupBy(*restaurant, "day")
+        .agg(
+            *(F.sum(c).alias(c) for c in ("orders", "failed", "asked_to_cancel")),
+            F.sum(F.when(F.col("day") == F.col("date"), F.col("asked_to_cancel")).otherwise(0)).alias("asked_today"),
+        )
+        .withColumn("share", share("asked_to_cancel", "failed"))
+    )
+    country = recent.groupBy("country", "day").agg(F.sum("orders").alias("country_orders"), F.avg("share").alias("mean_share"))
+    # Equal shares may differ from their mean by a rounding error.
+    above = F.col("share") - F.col("mean_share") > 1e-9
+    notable = share("orders", "country_orders") > F.lit(float(min_orders_share))
+    # Consecutive days keep the same distance to their row number.
+    number = F.row_number().over(Window.partitionBy(*restaurant).orderBy("day"))
+    return (
+        recent.join(country, ["country", "day"])
+        .where(above & notable)
+        .withColumn("run", F.date_sub("day", number))
+        .groupBy(*restaurant, "run")
+        .agg(
+            F.min("day").alias("alert_from"),
+            F.max("day").alias("alert_to"),
+            F.max("share").alias("peak_share"),
+            # All n days of the first day, then one day at a time.
+            (F.min_by(F.col("asked_to_cancel") - F.col("asked_today"), "day") + F.sum("asked_today")).alias("asked_to_cancel"),
+        )
+        .drop("run")
+    )
+
+
 def scaled_daily_orders(daily_country: DataFrame) -> DataFrame:
     """Daily delivered orders min-max scaled within each country."""
     return minmax_scale(daily_country, ["country"], {"orders": "scaled"}).select("date", "country", "orders", "scaled")

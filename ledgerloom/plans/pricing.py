@@ -18,8 +18,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import as_of_date, month_start, share
+from ledgerloom.functions import as_of_date, month_start, ratio, share
 from ledgerloom.operators import elementary_spans, interval_left_join, join_equal_neighbours, latest_per_key
+from ledgerloom.sources.store import cut_lineage
 
 AsOf = str | _dt.date | None
 
@@ -486,3 +487,104 @@ def merchant_activity_window(transactions: DataFrame, merchants: DataFrame) -> D
         "payments",
         F.datediff("first_payment", "first_payment_date").alias("activation_lag_days"),
     )
+
+
+def price_change_effect(
+    transactions: DataFrame, custom: DataFrame, default: DataFrame, as_of: AsOf = None, days: int = 90
+) -> DataFrame:
+    """Payments in the ``days`` before and after each contract start, against merchants without contracts.
+
+    What a contract's merchant would have paid is its count before the start, times the
+    growth among merchants without a contract on that method. Both count only merchants
+    that used the method before the first period. Contracts are grouped by whether the
+    merchant's earlier payments would cost more or less from the start on.
+
+    Payments are first counted per merchant, method and day, so that later steps depend on
+    the calendar, however many payments a merchant has.
+    """
+    pair = ["customer_id", "payment_method_id"]
+    daily = cut_lineage(
+        valid_payments(transactions)
+        .groupBy(*pair, "payment_date")
+        .agg(F.count("*").alias("payments"), F.sum("total_volume").alias("volume"))
+    )
+    first_day, last_day = (daily.select(bound("payment_date")).scalar() for bound in (F.min, F.max))
+    start = F.col("starts_at")
+    contracts = (
+        custom.select("custom_pricing_id", *pair, "starts_at")
+        .distinct()
+        .where((F.date_sub(start, days) >= first_day) & (F.date_add(start, days - 1) <= last_day))
+    )
+    date, count = F.col("payment_date"), F.col("payments")
+    earlier = date < start
+    own = (
+        contracts.join(daily, pair)
+        .groupBy("custom_pricing_id", *pair, "starts_at")
+        .agg(
+            F.min("payment_date").alias("first_paid"),
+            F.sum(F.when(earlier, count).otherwise(0)).alias("known_payments"),
+            F.sum(F.when(earlier, F.col("volume")).otherwise(0)).alias("known_volume"),
+            F.sum(F.when(earlier & (date >= F.date_sub(start, days)), count).otherwise(0)).alias("before"),
+            F.sum(F.when(~earlier & (date < F.date_add(start, days)), count).otherwise(0)).alias("after"),
+        )
+        .where(F.col("first_paid") < F.date_sub(start, days))
+    )
+    others = daily.where("customer_id IS NOT NULL").join(custom.select(*pair).distinct(), pair, "left_anti")
+    compared = own.join(_payments_around(others, contracts, days), ["payment_method_id", "starts_at"]).where("m1 > 0")
+
+    rates = merchant_price_calendar(custom, default, as_of)
+
+    def fee_on(df: DataFrame, day, name: str) -> DataFrame:
+        """Add what the merchant's earlier payments cost at the rates of a day."""
+        prices = rates.select(*(F.col(c).alias(f"r_{c}") for c in (*pair, "valid_from", "valid_to", "fixed_rate", "variable_rate")))
+        priced = interval_left_join(
+            df.withColumn("priced_on", day), prices, [(c, f"r_{c}") for c in pair], "priced_on", "r_valid_from", "r_valid_to"
+        )
+        fee = F.col("known_payments") * F.col("r_fixed_rate") + F.col("known_volume") * F.col("r_variable_rate")
+        return priced.select(*df.columns, F.coalesce(fee, F.lit(0)).alias(name))
+
+    priced = fee_on(fee_on(compared, start, "new_fee"), F.date_sub(start, 1), "old_fee")
+    price = F.when(F.col("new_fee") > F.col("old_fee"), "higher").when(F.col("new_fee") < F.col("old_fee"), "lower").otherwise("same")
+    return (
+        priced.groupBy("payment_method_id", price.alias("price"))
+        .agg(
+            F.count("*").alias("contracts"),
+            F.sum("before").alias("payments_before"),
+            F.sum("after").alias("payments_after"),
+            F.sum(F.col("before") * F.col("m2") / F.col("m1")).alias("expected"),
+        )
+        .withColumn("effect", F.round(100 * (ratio("payments_after", "expected") - 1), 6))
+    )
+
+
+def _payments_around(daily: DataFrame, contracts: DataFrame, days: int) -> DataFrame:
+    """Payments by method in the ``days`` before (``m1``) and from (``m2``) each contract start.
+
+    Only merchants count that used the method before both periods. Each day's payments are
+    added at the first start that they count for and taken off after the last, so that a
+    running sum over the calendar gives all starts at once.
+    """
+    method = "payment_method_id"
+    first = F.min("payment_date").over(Window.partitionBy("customer_id", method))
+    by_day = daily.withColumn("known_from", F.date_add(first, days + 1)).groupBy(method, "known_from", "payment_date").agg(
+        F.sum("payments").alias("n")
+    )
+    day, n, none = F.col("payment_date"), F.col("n"), F.lit(0).cast("long")
+
+    def step(at, m1, m2):
+        return F.struct(at.alias("starts_at"), m1.alias("m1"), m2.alias("m2"))
+
+    in_first = F.greatest("known_from", F.date_add(day, 1)), F.date_add(day, days)
+    in_second = F.greatest("known_from", F.date_sub(day, days - 1)), day
+    steps = F.concat(
+        F.when(in_first[0] <= in_first[1], F.array(step(in_first[0], n, none), step(F.date_add(in_first[1], 1), -n, none))).otherwise(F.array()),
+        F.when(in_second[0] <= in_second[1], F.array(step(in_second[0], none, n), step(F.date_add(in_second[1], 1), none, -n))).otherwise(F.array()),
+    )
+    starts = contracts.select(method, "starts_at").distinct()
+    changes = by_day.select(method, F.inline(steps)).unionByName(starts.withColumns({"m1": none, "m2": none}))
+    so_far = Window.partitionBy(method).orderBy("starts_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        changes.groupBy(method, "starts_at")
+        .agg(F.sum("m1").alias("m1"), F.sum("m2").alias("m2"))
+        .select(method, "starts_at", F.sum("m1").over(so_far).alias("m1"), F.sum("m2").over(so_far).alias("m2"))
+    )

@@ -69,6 +69,29 @@ def daily_revenue(prepared: DataFrame) -> DataFrame:
     )
 
 
+def revenue_spikes(prepared: DataFrame, n: int = 28, k: float = 1.5) -> DataFrame:
+    """Days on which revenue left the range of the ``n`` days with sales before them.
+
+    Judged are the whole shop (no category), each top-level category, and each level-1
+    category within it. The range reaches ``k`` interquartile ranges beyond the quartiles.
+    Days with a shorter history aren't judged.
+    """
+    top, level_1 = "category_level_0", "category_level_1"
+    daily = prepared.groupBy("date", top, level_1).agg(F.sum("revenue_after_discount").alias("revenue"))
+    series = daily.groupingSets([("date",), ("date", top), ("date", top, level_1)], "date", top, level_1).agg(
+        F.sum("revenue").cast(MONEY).alias("revenue")
+    )
+    before = Window.partitionBy(top, level_1).orderBy("date").rowsBetween(-n, -1)
+    quartiles = F.percentile(F.col("revenue").cast("double"), F.array(F.lit(0.25), F.lit(0.75))).over(before)
+    reach = F.lit(float(k)) * (F.col("quartiles")[1] - F.col("quartiles")[0])
+    return (
+        series.withColumns({"quartiles": quartiles, "days": F.count("*").over(before)})
+        .where(F.col("days") == n)
+        .select(top, level_1, "date", "revenue", (F.col("quartiles")[0] - reach).alias("low"), (F.col("quartiles")[1] + reach).alias("high"))
+        .where("revenue < low OR revenue > high")
+    )
+
+
 def weekly_sum(df: DataFrame, metrics: list[str], keys: list[str] = (), since=None) -> DataFrame:
     """Monday-to-Sunday sums labelled by the Sunday, empty weeks inside each key's span as 0."""
     keys = list(keys)
