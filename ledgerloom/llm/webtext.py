@@ -47,6 +47,8 @@ PLACE_WORDS = frozenset(
 WRAPPERS = frozenset("form header sidebar".split())
 COMMENTS = frozenset("comment comments disqus".split())
 MAIN = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+NOT_SHOWN = re.compile(r"(?i)(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that stand inside a line; every other one begins and ends a block.
 INLINE = frozenset(
@@ -68,6 +70,7 @@ IMPLIED_ENDS = tuple(
     (frozenset(tags.split()), frozenset(starts.split()), frozenset(barriers.split()))
     for tags, starts, barriers in (
         ("p", _ENDS_P, _BARRIERS),
+        ("a", "a", _BARRIERS),
         ("li", "li", f"{_BARRIERS} dir menu ol ul"),
         ("dd dt", "dd dt", f"{_BARRIERS} dl"),
         ("option", "optgroup option", "select datalist"),
@@ -95,6 +98,10 @@ class Element:
     parent: int  # place in the list of elements
     hidden: bool
     marks: frozenset[str]  # words that mark it as something beside the page's own text
+    link: int = 0  # place of the link around it or of itself if it is one, else 0
+    heading: bool = False
+    first_block: int = 0
+    closed: bool = False  # by an end tag of its own
 
 
 @dataclass
@@ -103,7 +110,7 @@ class Block:
 
     element: int
     parts: list[str] = field(default_factory=list)
-    link_chars: int = 0
+    links: list[tuple[int, int]] = field(default_factory=list)  # element and length of each piece of link text
 
     @property
     def text(self) -> str:
@@ -139,16 +146,20 @@ class _Blocks(HTMLParser):
             return
         parent = self.open[-1]
         hidden, marks = self.elements[parent].hidden, set()
+        names = {k: v or "" for k, v in attrs}
         if tag not in ("html", "body"):
-            names = {k: v or "" for k, v in attrs}
             for name in " ".join(names[k] for k in ("class", "id", "role") if k in names).lower().split():
                 marks |= marking_words(name)
             if tag in ASIDE:
                 marks.add(tag)
-            hidden = hidden or tag in HIDDEN or "hidden" in names
+            if self.count["article"]:
+                marks.discard("header")  # of the article, with its headline
+            hidden = hidden or tag in HIDDEN or "hidden" in names or bool(NOT_SHOWN.search(names.get("style", "")))
         self.count[tag] += 1
         self.open.append(len(self.elements))
-        self.elements.append(Element(tag, parent, hidden, frozenset(marks)))
+        link = len(self.elements) if tag == "a" and "href" in names else self.elements[parent].link
+        heading = tag in HEADINGS or self.elements[parent].heading
+        self.elements.append(Element(tag, parent, hidden, frozenset(marks), link, heading, len(self.blocks) - 1))
         if tag not in INLINE or marks:
             self._border()
 
@@ -177,7 +188,10 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_endtag(self, tag):
-        self._close_last(frozenset((tag,)), frozenset())
+        if self.count[tag]:
+            at = next(k for k in range(len(self.open) - 1, 0, -1) if self.elements[self.open[k]].tag == tag)
+            self.elements[self.open[at]].closed = True
+            self._close(at)
 
     def _close(self, at: int) -> None:
         """Close the open elements from place ``at`` on."""
@@ -190,9 +204,16 @@ class _Blocks(HTMLParser):
     def handle_data(self, data):
         if data.strip():
             self._end_head()
-        if not self.elements[self.open[-1]].hidden:
+        element = self.elements[self.open[-1]]
+        if not element.hidden:
             self.blocks[-1].parts.append(data)
-            self.blocks[-1].link_chars += len(data.strip()) if self.count["a"] else 0
+            if element.link:
+                self.blocks[-1].links.append((element.link, len(data.strip())))
+
+    def link_chars(self, k: int) -> int:
+        """Length of the link text in a block. A link that is never closed ends with the block it began in."""
+        links = ((self.elements[a], chars) for a, chars in self.blocks[k].links)
+        return sum(chars for a, chars in links if a.closed or a.first_block == k)
 
 
 def wrappers(elements: list[Element], found: list[tuple[Block, str, int]]) -> set[int]:
@@ -242,16 +263,22 @@ def places(elements: list[Element], kept: set[int]) -> tuple[list[bool], list[in
     return aside, section
 
 
-def judge(block: Block, text: str) -> int:
-    """First pass: a block's own evidence."""
-    if block.link_chars > LINK_DENSITY * len(text):
-        return BAD
+def judge(text: str, link_chars: int, heading: bool) -> int:
+    """First pass: a block's own evidence. A headline may be a link to its story."""
+    if link_chars > LINK_DENSITY * len(text):
+        return DOUBTFUL if heading else BAD
     words = WORD.findall(text.lower())
     if len(text) >= LONG_CHARS and sum(w in STOP_WORDS for w in words) >= STOP_DENSITY * len(words):
         return GOOD
     return DOUBTFUL
 
 
+def without_single_links(labels: list[int]) -> list[int]:
+    """Labels of an article's blocks for judging others: a line of links says nothing of them unless another is next to it."""
+    around = [DOUBTFUL, *labels, DOUBTFUL]
+    return [DOUBTFUL if label == BAD and BAD not in (before, after) else label for before, label, after in zip(around, labels, around[2:])]
+
+
 def settle(labels: list[int]) -> list[int]:
     """Second pass: doubtful blocks take the label of the nearest decided block.
 
@@ -295,7 +322,11 @@ def main_text(html: str | None) -> str:
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
-    found = [(b, text, judge(b, text)) for b in parser.blocks if b.parts and (text := b.text)]
+    found = [
+        (b, text, judge(text, parser.link_chars(k), parser.elements[b.element].heading))
+        for k, b in enumerate(parser.blocks)
+        if b.parts and (text := b.text)
+    ]
     aside, section = places(parser.elements, wrappers(parser.elements, found))
     sections = defaultdict(list)
     known_words = False
@@ -306,9 +337,10 @@ def main_text(html: str | None) -> str:
     if max(section) and not holds_text([found[k] for k in sections[0]], known_words):
         del sections[0]
     kept = []
-    for places_in_page in sections.values():
-        labels = settle([found[k][2] for k in places_in_page])
-        kept += [k for k, label in zip(places_in_page, labels) if label == GOOD]
+    for number, places_in_page in sections.items():
+        labels = [found[k][2] for k in places_in_page]
+        labels = settle(without_single_links(labels) if number else labels)
+        kept += [k for k, label in zip(places_in_page, labels) if label == GOOD and found[k][2] != BAD]
     return "\n".join(found[k][1] for k in sorted(kept))
 
 

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import gzip
+import math
+import random
+import re
 import textwrap
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +73,23 @@ def test_end_tags_may_be_left_out(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"<article><h1><a href='/a'>Headline</a></h1><p>{STORY}</p></article>", f"Headline\n{STORY}"),
+        (f"<article><header><h1>Headline</h1></header><p>{STORY}</p></article>", f"Headline\n{STORY}"),
+        (f"<a name='top'><p>{STORY}</p>", STORY),
+        (f"<article><a name='x'><p>{STORY}</p></a></article>", STORY),
+        (f"<a href='#main'>Skip<div><p>{STORY}</p></div>", STORY),
+        (f"<article><p>{STORY}</p><p>Short one.</p><p>Short two.</p><p><a href='/m'>See the map</a></p><p>Short three.</p></article>", f"{STORY}\nShort one.\nShort two.\nShort three."),
+        (f"<article><p>{STORY}</p><p style='color: red; display : none'>{STORY}</p></article>", STORY),
+        (f"<div><p>{STORY}</p><p>Short.</p><p><a href='/1'>One</a></p><p>More</p><p><a href='/2'>Two</a></p></div>", f"{STORY}\nShort."),
+    ],
+)
+def test_nothing_of_the_article_is_lost(page, text):
+    assert main_text(f"<html><body>{page}</body></html>") == text
+
+
 def test_a_story_outside_the_articles_stays():
     cards = "<article><h2>More</h2></article>" * 2
     assert main_text(f"{cards}<div><p>{STORY}</p><p>End.</p></div>{cards}") == f"More\nMore\n{STORY}\nEnd.\nMore\nMore"
@@ -149,15 +170,65 @@ def test_licenses_are_found_and_passed_on(spark):
 
 
 def test_every_notice_is_recognised(spark):
-    files = spark.createDataFrame([(f"f{k}", text) for k, (_, text) in enumerate(licenses.NOTICES)], "path string, text string")
+    files = spark.createDataFrame([(f"f{k}", x.text) for k, x in enumerate(licenses.NOTICES)], "path string, text string")
     got = {r.path: r.license for r in licenses.own_licenses(files).collect()}
-    assert got == {f"f{k}": name for k, (name, _) in enumerate(licenses.NOTICES)}
+    assert got == {f"f{k}": x.license for k, x in enumerate(licenses.NOTICES)}
+
+
+SHORT_FORMS = {
+    "Released under the License.": None,
+    "Released under license.": None,
+    "MIT License": "MIT",
+    "Licensed under the MIT license": "MIT",
+    "SPDX-License-Identifier: MIT": "MIT",
+    "# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+    "Distributed under the terms of the GNU General Public License v2": "GPL-2.0",
+    "This module is released under GPLv3.": "GPL-3.0",
+    "The license of the lab at MIT was renewed in spring after a long debate.": None,
+    "Das Programm kommt mit einer license.": None,
+}
+
+
+def test_short_forms(spark):
+    files = spark.createDataFrame([(line, f"first\n{line}\nlast") for line in SHORT_FORMS], "path string, text string")
+    found = {r.path: r.license for r in licenses.own_licenses(files).collect()}
+    assert {line: found.get(line) for line in SHORT_FORMS} == SHORT_FORMS
+
+
+def cosines(passage: str) -> dict[str, float]:
+    """Cosine of a line with each licence's nearest notice, by dictionaries."""
+    counts = [Counter(licenses.notice_words(x.text)) for x in licenses.NOTICES]
+    seen = Counter(word for own in counts for word in own)
+    weigh = lambda own: {w: n * (math.log((1 + len(counts)) / (1 + seen[w])) + 1) for w, n in own.items()}
+    line, best = weigh(Counter(licenses.notice_words(passage))), {}
+    for notice, own in zip(licenses.NOTICES, map(weigh, counts)):
+        if set(notice.needs.split()) <= set(line):
+            dot = sum(line.get(w, 0) * v for w, v in own.items())
+            score = dot / math.hypot(*line.values()) / math.hypot(*own.values())
+            best[notice.license] = max(score, best.get(notice.license, 0))
+    return best
+
+
+def test_scores_equal_cosines_computed_one_by_one(spark):
+    rng = random.Random(3)
+    rows = []
+    for k in range(200):
+        words = rng.choice(licenses.NOTICES).text.split()
+        words = [w for w in words if rng.random() > 0.15] + rng.choices(["river", "software", "license", "2"], k=rng.randrange(4))
+        rows.append((f"f{k}", " ".join(words)))
+    got = {r.path: r for r in licenses.own_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    for path, line in rows:
+        best = max(cosines(line).values(), default=0) if re.search(licenses.TELLING, line) else 0
+        # A part of the line may be more similar than the whole.
+        if best >= licenses.LEAST_COSINE:
+            assert got[path].score >= best - 1e-8
+    assert sum(abs(r.score - max(cosines(dict(rows)[p]).values(), default=0)) < 1e-8 for p, r in got.items()) > 100
 
 
 def test_wrapped_headers_and_whole_licenses(spark):
-    whole = dict(licenses.full_texts())
+    whole = {x.license: x.text for x in licenses.full_texts()}
     wrap = lambda text, width: "\n".join(" * " + line for line in textwrap.wrap(text, width))
-    notices = [x for x in licenses.NOTICES if x[0] != "BSD-3-Clause"]
+    notices = [(x.license, x.text) for x in licenses.NOTICES if not x.whole_line and not x.text.startswith("Redistribution")]
     rows = [(f"src/{k}-{width}.c", f"/* Copyright 2020 A. Person\n{wrap(text, width)}\n */\nint main;", name) for k, (name, text) in enumerate(notices) for width in (30, 70)]
     rows += [(f"{name}/COPYING", text, name) for name, text in whole.items()]
     rows += [(f"src/{name}.c", f"/*\n{wrap(whole[name], 70)}\n*/\nint main;", name) for name in ("BSD-2-Clause", "BSD-3-Clause")]
