@@ -74,9 +74,12 @@ def _iso(date: str) -> str:
     return f"{full[:4]}-{full[4:6]}-{full[6:8]}T{full[8:10]}:{full[10:12]}:{full[12:14]}Z"
 
 
-def record_id(url: str, date: str, key: str) -> str:
-    """The same identifier for the same capture, however often it is converted."""
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{url} {date} {key}')}>"
+def record_id(url: str, date: str, key: str, digest: str) -> str:
+    """The same identifier for the same capture, however often it is converted.
+
+    Captures of one page and second that differ in their payload get different ones.
+    """
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{url} {date} {key} {digest}')}>"
 
 
 def warc_record(header: dict[str, str], block: bytes, key: str, original: dict | None = None) -> bytes:
@@ -86,23 +89,24 @@ def warc_record(header: dict[str, str], block: bytes, key: str, original: dict |
     a revisit record, which keeps the HTTP head and refers to the other for the payload.
     """
     head, _, payload = http_parts(block)
+    digest = payload_digest(payload)
     if original:
         kind, block = "revisit", head
     else:
         kind = "response" if head or header["url"].startswith(("http://", "https://")) else "resource"
     fields = {
         "WARC-Type": kind,
-        "WARC-Record-ID": record_id(header["url"], header["date"], key),
+        "WARC-Record-ID": record_id(header["url"], header["date"], key, digest),
         "WARC-Date": _iso(header["date"]),
         "WARC-Target-URI": header["url"],
         "WARC-IP-Address": header["ip"],
-        "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
+        "WARC-Payload-Digest": f"sha1:{digest}",
         "WARC-Block-Digest": f"sha1:{payload_digest(block)}",
     }
     if original:
         fields |= {
             "WARC-Profile": SAME_PAYLOAD,
-            "WARC-Refers-To": record_id(original["url"], original["date"], original["key"]),
+            "WARC-Refers-To": record_id(original["url"], original["date"], original["key"], digest),
             "WARC-Refers-To-Target-URI": original["url"],
             "WARC-Refers-To-Date": _iso(original["date"]),
         }
@@ -129,19 +133,21 @@ def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         yield fields, archive.read(int(fields["content-length"]))
 
 
-def convert_arc(archives: DataFrame, folder: str, key_field: str, records_per_file: int = 20_000) -> None:
+def convert_arc(archives: DataFrame, folder: str, key_field: str, file_bytes: int = 64_000_000) -> None:
     """Write the documents of ARC archives as WARC archives into ``folder``.
 
     ``archives`` has a column ``content`` with whole archives, plain or gzipped, as Spark's
     ``binaryFile`` source reads them. ``key_field`` names the HTTP field that holds a
     document's number. Of documents with equal payloads, also empty ones, the one with the
     largest number is written in full and the others as revisits of it; documents without
-    a number are all written in full. Null archives are left out.
+    a number are all written in full, and so are repeats of the largest number. Null
+    archives are left out.
 
-    The files are gzipped WARC archives of at most ``records_per_file`` records, under the
-    names that Spark's writer gives them.
+    The files are gzipped WARC archives under the names that Spark's writer gives them.
+    Each is closed once its records exceed ``file_bytes`` before compression, since
+    readers take a file as one value.
     """
-    schema = "key long, url string, ip string, date string, mime string, digest string, block binary"
+    schema = "key string, url string, ip string, date string, mime string, digest string, block binary"
 
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [x.split()[0] for x in schema.split(", ")]
@@ -150,40 +156,48 @@ def convert_arc(archives: DataFrame, folder: str, key_field: str, records_per_fi
                 rows, size = [], 0
                 for header, block in arc_records(content):
                     _, http, payload = http_parts(block)
-                    key = http.get(key_field.lower(), "")
-                    number = int(key) if key.lstrip("-").isdigit() else None
-                    rows.append((number, *(header[k] for k in ("url", "ip", "date", "mime")), payload_digest(payload), block))
+                    rows.append((http.get(key_field.lower()), *(header[k] for k in ("url", "ip", "date", "mime")), payload_digest(payload), block))
                     size += len(block)
                     if size > 8_000_000:
-                        yield pd.DataFrame(rows, columns=columns).astype({"key": "Int64"})
+                        yield pd.DataFrame(rows, columns=columns)
                         rows, size = [], 0
-                yield pd.DataFrame(rows, columns=columns).astype({"key": "Int64"})
+                yield pd.DataFrame(rows, columns=columns)
 
-    found = archives.select("content").mapInPandas(documents, schema)
+    # Numbers travel as text, since pandas turns a column with nulls into floats.
+    found = archives.select("content").mapInPandas(documents, schema).withColumn("key", F.col("key").try_cast("long"))
+    # Most payloads occur once; only for the others is there something to refer to.
     first = (
         found.where("key is not null")
         .groupBy("digest")
-        .agg(F.max(F.struct("key", "url", "date")).alias("first"))
+        .agg(F.max(F.struct("key", "url", "date")).alias("first"), F.min("key").alias("least"))
+        .where("least < first.key")
     )
 
-    @F.pandas_udf("binary")
-    def record(rows: pd.DataFrame) -> pd.Series:
-        out = []
-        for r in rows.to_dict("records"):
-            known = not pd.isna(r["key"])
-            own = str(int(r["key"])) if known else r["digest"]
-            original = None
-            if known and int(r["first_key"]) != int(r["key"]):
-                original = {"url": r["first_url"], "date": r["first_date"], "key": str(int(r["first_key"]))}
-            out.append(warc_record(r, r["block"], own, original))
-        return pd.Series(out, dtype=object)
+    def files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        records, size = [], 0
+        for batch in batches:
+            for r in batch.to_dict("records"):
+                original = None
+                if r["first_key"] not in (None, r["key"]) and r["key"] is not None:
+                    original = {"url": r["first_url"], "date": r["first_date"], "key": r["first_key"]}
+                records.append(warc_record(r, r["block"], r["key"] or r["digest"], original))
+                size += len(records[-1])
+                if size >= file_bytes:
+                    yield pd.DataFrame({"value": [WARC_END.encode().join(records)]})
+                    records, size = [], 0
+        if records:
+            yield pd.DataFrame({"value": [WARC_END.encode().join(records)]})
 
     joined = found.join(first, "digest", "left").select(
-        "key", "url", "ip", "date", "mime", "digest", "block", *(F.col(f"first.{k}").alias(f"first_{k}") for k in ("key", "url", "date"))
+        F.col("key").cast("string").alias("key"),
+        *("url", "ip", "date", "mime", "digest", "block"),
+        F.col("first.key").cast("string").alias("first_key"),
+        F.col("first.url").alias("first_url"),
+        F.col("first.date").alias("first_date"),
     )
-    written = joined.select(record(F.struct(*joined.columns)).cast("string").alias("value"))
-    # The line separator is what ends each WARC record.
-    written.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="gzip", lineSep=WARC_END)
+    written = joined.mapInPandas(files, "value binary").select(F.col("value").cast("string"))
+    # The line separator is what ends each WARC record; a row holds the records of one file.
+    written.write.option("maxRecordsPerFile", 1).text(folder, compression="gzip", lineSep=WARC_END)
 
 
 def read_warc(spark: SparkSession, folder: str, key_field: str) -> DataFrame:
@@ -192,9 +206,10 @@ def read_warc(spark: SparkSession, folder: str, key_field: str) -> DataFrame:
     Returns ``key, url, record_type, record_id, payload_bytes, payload_digest,
     refers_to``: the number in the HTTP field ``key_field``, the payload's full size and
     SHA-1 (for revisits those of the record that they refer to), and the number of that
-    record, null for others.
+    record, null for others. Every record gives one row, also where several are copies of
+    one capture and share their identifier.
     """
-    schema = "key long, url string, record_type string, record_id string, refers_to_id string, payload_bytes long, payload_digest string"
+    schema = "key string, url string, record_type string, record_id string, refers_to_id string, payload_bytes long, payload_digest string"
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [x.split()[0] for x in schema.split(", ")]
@@ -206,7 +221,7 @@ def read_warc(spark: SparkSession, folder: str, key_field: str) -> DataFrame:
                     whole = fields["warc-type"] != "revisit"
                     rows.append(
                         (
-                            int(http[key_field.lower()]) if http.get(key_field.lower()) else None,
+                            http.get(key_field.lower()),
                             fields["warc-target-uri"],
                             fields["warc-type"],
                             fields["warc-record-id"],
@@ -215,16 +230,17 @@ def read_warc(spark: SparkSession, folder: str, key_field: str) -> DataFrame:
                             payload_digest(payload) if whole else None,
                         )
                     )
-                yield pd.DataFrame(rows, columns=columns).astype({"key": "Int64", "payload_bytes": "Int64"})
+                yield pd.DataFrame(rows, columns=columns).astype({"payload_bytes": "Int64"})
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    found = files.select("content").mapInPandas(records, schema)
+    found = files.select("content").mapInPandas(records, schema).withColumn("key", F.col("key").try_cast("long"))
     whole = found.where("refers_to_id is null").select(
         F.col("record_id").alias("refers_to_id"),
         F.col("key").alias("refers_to"),
         F.col("payload_bytes").alias("whole_bytes"),
         F.col("payload_digest").alias("whole_digest"),
     )
+    whole = whole.dropDuplicates(["refers_to_id"])
     return found.join(whole, "refers_to_id", "left").select(
         "key",
         "url",

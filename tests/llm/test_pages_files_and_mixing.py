@@ -115,7 +115,7 @@ def test_arc_to_warc_and_back(spark):
     second = gzip.compress(arc("2", [("http://c/", head(3) + tricky), ("http://d/", head(4)), ("http://e/", head(5) + b"x")]))
     folder = scratch_folder(spark)
     table = spark.createDataFrame([(first, 1), (second, 2), (None, 3)], "content binary, url int")
-    archives.convert_arc(table, folder, "X-Key", records_per_file=2)
+    archives.convert_arc(table, folder, "X-Key", file_bytes=500)
     rows = archives.read_warc(spark, folder, "X-Key").collect()
     got = {(r.key, r.url): (r.record_type, r.payload_bytes, r.payload_digest, r.refers_to) for r in rows}
     digest = archives.payload_digest
@@ -129,6 +129,33 @@ def test_arc_to_warc_and_back(spark):
     }
 
 
+def test_archives_with_repeated_and_missing_numbers(spark):
+    """Against a plain version of the rule: one row for each document, whatever repeats."""
+    rng = random.Random(3)
+    big = 2**53 + 1
+    payloads = [b"", b"same", b"x" * 3000, "é中".encode()]
+    pages = [(rng.choice([None, 1, 2, 3, big]), rng.choice(payloads)) for _ in range(60)]
+    head = lambda n: b"HTTP/1.1 200 OK\r\n%s\r\n" % (b"" if n is None else b"X-Key: %d\r\n" % n)
+    content = [(arc("1", [("http://a/", head(n) + p) for n, p in pages[k : k + 20]]),) for k in range(0, 60, 20)]
+    folder = scratch_folder(spark)
+    archives.convert_arc(spark.createDataFrame(content, "content binary"), folder, "X-Key", file_bytes=4000)
+    found = archives.read_warc(spark, folder, "X-Key")
+    assert spark.read.format("binaryFile").load(folder).count() > 5
+    largest = {p: max(n for n, q in pages if q == p and n is not None) for p in payloads}
+    want = Counter()
+    for n, p in pages:
+        whole = n in (None, largest[p])
+        want[n, len(p), archives.payload_digest(p), "response" if whole else "revisit", None if whole else largest[p]] += 1
+    got = found.select("key", "payload_bytes", "payload_digest", "record_type", "refers_to").collect()
+    assert Counter(map(tuple, got)) == want
+
+
+def test_no_archives(spark):
+    folder = scratch_folder(spark)
+    archives.convert_arc(spark.createDataFrame([], "content binary"), folder, "X-Key")
+    assert archives.read_warc(spark, folder, "X-Key").count() == 0
+
+
 def test_broken_arc_fails():
     with pytest.raises(ValueError):
         list(archives.arc_records(b"http://a/ only three\n"))
