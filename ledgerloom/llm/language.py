@@ -12,8 +12,6 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.frames import stored
-
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 #: Letter sequences for words that weren't learned, tried from the longest.
 GRAM_SIZES = (5, 4, 3, 2, 1)
@@ -24,10 +22,10 @@ def words(text: str | None) -> list[str]:
     return WORD.findall(text.lower()) if text else []
 
 
-def grams(word: str, size: int, step: int = 1) -> list[str]:
-    """Letter sequences of a word, ``step`` letters apart; its ends count as a blank."""
+def grams(word: str, size: int) -> list[str]:
+    """All letter sequences of a word; its ends count as a blank."""
     padded = f" {word} " if size > 1 else word
-    return [padded[k : k + size] for k in range(0, len(padded) - size + 1, step)]
+    return [padded[k : k + size] for k in range(len(padded) - size + 1)]
 
 
 def _log_frequencies(counts: dict[str, Counter], languages: list[str], least: int) -> dict[str, list[float]]:
@@ -44,10 +42,9 @@ def _log_frequencies(counts: dict[str, Counter], languages: list[str], least: in
 class LanguageModel:
     """Log frequencies of words and letter sequences in every learned language."""
 
-    def __init__(self, texts: dict[str, list[str]], least: int = 2):
-        """``texts`` holds the texts of each language; rarer words than ``least`` are left to the sequences."""
-        self.languages = sorted(texts)
-        found = {lang: Counter(w for t in texts[lang] for w in words(t)) for lang in self.languages}
+    def __init__(self, found: dict[str, Counter], least: int = 2):
+        """``found`` counts the words of each language; rarer words than ``least`` are left to the sequences."""
+        self.languages = sorted(found)
         self.words = _log_frequencies(found, self.languages, least)
         self.grams = {}
         for size in GRAM_SIZES:
@@ -59,12 +56,12 @@ class LanguageModel:
             self.grams[size] = _log_frequencies(counts, self.languages, least)
 
     def word(self, word: str) -> list[float]:
-        """Evidence of one word for each language: its own, or the mean of its longest known sequences, side by side."""
+        """Evidence of one word for each language: its own, or the mean of its longest known sequences."""
         if word in self.words:
             return self.words[word]
         for size in GRAM_SIZES:
             table = self.grams[size]
-            known = [row for g in grams(word, size, size) if (row := table.get(g))]
+            known = [row for g in grams(word, size) if (row := table.get(g))]
             if known:
                 return [sum(x) / len(known) for x in zip(*known)]
         return [0.0] * len(self.languages)
@@ -101,26 +98,33 @@ class Evidence:
         return np.frombuffer(self.values).reshape(len(place), -1)[chosen]
 
 
-def train_language(docs: DataFrame, sample_rows: int = 500, sample_chars: int = 16_384) -> LanguageModel:
+def train_language(docs: DataFrame, sample_rows: int = 500) -> LanguageModel:
     """Learn the languages of ``docs`` (``doc_id, text, lang``).
 
-    It learns from at most ``sample_rows`` documents of each language, taken by a hash of
-    their id, and from at most ``sample_chars`` characters of each. Rows with a null text
-    or language are ignored.
+    It learns from the whole texts of at most ``sample_rows`` documents of each language,
+    taken by a hash of their id and text. Rows with a null text or language are ignored.
     """
-    known = docs.where("text is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        known.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_rows)
-    )
-    # Stored, so that the planner knows how small it is and needn't shuffle the texts.
-    rows = known.join(stored(chosen.select("doc_id").distinct()), "doc_id", "left_semi").select(
-        "lang", F.substring("text", 1, sample_chars).alias("text")
-    )
-    texts: dict[str, list[str]] = defaultdict(list)
-    for row in rows.toLocalIterator():
-        texts[row.lang].append(row.text)
-    return LanguageModel(texts)
+    known = docs.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("doc_id", "text").alias("draw"))
+    # Rows below a threshold that about twice the wanted number pass, so that few texts meet in the window.
+    sizes = known.groupBy("lang").agg((F.lit(2.0**64) * 2 * sample_rows / F.count("*") - F.lit(2.0**63)).alias("below"))
+    near = known.join(sizes, "lang").where("draw <= below")
+    order = Window.partitionBy("lang").orderBy("draw", "text")
+    chosen = near.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_rows)
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, texts in batch.groupby("lang")["text"]:
+                # The empty word names languages of which no text has a word.
+                found = Counter({"": 0})
+                for text in texts:
+                    found.update(words(text))
+                yield pd.DataFrame({"lang": lang, "word": list(found), "n": list(found.values())})
+
+    counts = chosen.select("lang", "text").mapInPandas(counted, "lang string, word string, n long")
+    found: dict[str, Counter] = defaultdict(Counter)
+    for row in counts.groupBy("lang", "word").agg(F.sum("n").alias("n")).toLocalIterator():
+        found[row.lang][row.word] = row.n
+    return LanguageModel(found)
 
 
 def language(text: Column | str, model: LanguageModel) -> Column:

@@ -29,12 +29,12 @@ def _pieces(text: str) -> Iterator[bytes]:
 
 
 def build_dictionary(texts: list[str]) -> bytes:
-    """A zstandard dictionary of what is common in ``texts``; their own bytes if they are few."""
+    """A zstandard dictionary of what is common in ``texts``; their own bytes if they are too few for one."""
     samples = [piece for text in texts for piece in _pieces(text)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):
-        return b"\n".join(samples)[-DICTIONARY_BYTES:]
+        return b"\n".join(samples)
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -108,9 +108,11 @@ def fit_quality(texts: list[str], good: list[bool]) -> QualityModel:
 
     every = np.arange(len(texts))
     differences = np.zeros(len(texts))
+    # Every other text of each label, so that both halves hold both.
+    halves = np.where(labels, np.cumsum(labels), np.cumsum(~labels)) % 2
     for half in (0, 1):
-        model = QualityModel(*dictionaries(every[every % 2 != half]))
-        for k in every[every % 2 == half]:
+        model = QualityModel(*dictionaries(every[halves != half]))
+        for k in every[halves == half]:
             differences[k] = model.difference(texts[k])
     usual = float(differences.mean())
     return QualityModel(*dictionaries(every), *_logistic(differences, labels.astype(float)), usual)
@@ -120,14 +122,13 @@ def train_quality(
     docs: DataFrame,
     labels: DataFrame,
     sample_rows: int = 4000,
-    sample_chars: int = 16_384,
 ) -> QualityModel:
     """Fit the classifier to labelled documents.
 
     ``docs`` has ``doc_id, text``; ``labels`` has ``doc_id`` and ``quality`` (1 good,
-    0 bad; others are ignored). It learns from at most ``sample_rows`` labelled documents,
-    taken by a hash of their id, and from at most ``sample_chars`` characters of each.
-    Without any labels every text scores 0.5.
+    0 bad; others are ignored). It learns from the whole texts of at most ``sample_rows``
+    labelled documents, taken by a hash of their id, also where ids are repeated. Without
+    any labels every text scores 0.5.
     """
     chosen = (
         labels.where("quality in (0, 1) and doc_id is not null")
@@ -136,9 +137,11 @@ def train_quality(
         .limit(sample_rows)
     )
     rows = (
-        docs.select("doc_id", F.substring("text", 1, sample_chars).alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
+        docs.select("doc_id", "text")
         .where("text is not null")
+        .join(F.broadcast(chosen), "doc_id")
+        .orderBy(F.xxhash64("doc_id", "text"), "doc_id", "quality", "text")
+        .limit(sample_rows)
         .collect()
     )
     rows.sort(key=lambda r: (r.doc_id, r.quality, r.text))

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import pytest
 import tiktoken
@@ -69,6 +70,41 @@ def test_language_of_odd_texts(spark):
     assert texts.select(language.language("text", empty).alias("l")).select("l.lang").distinct().collect()[0][0] == "und"
 
 
+def test_quality_learns_whole_texts_of_repeated_documents(spark):
+    # Made up: what tells good from bad stands at the end of long texts, and ids are repeated.
+    rng = random.Random(2)
+    letters = lambda: "".join(rng.choice("abcdefgh ") for _ in range(17_000))
+    rows = [(k % 6, letters() + ("\nfine words in a row" if k % 2 else "\n@@ ## !! buy") * 40) for k in range(12)]
+    docs = spark.createDataFrame(rows + [(None, "no id"), (1, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(6)] + [(None, 1)], "doc_id long, quality int")
+    model = quality.train_quality(docs, labels)
+    assert model.score("fine words in a row") > model.score("@@ ## !! buy")
+    assert quality.train_quality(docs, labels, sample_rows=0) == quality.fit_quality([], [])
+
+
+def test_evidence_of_an_unseen_word_is_the_mean_of_all_its_longest_known_sequences():
+    model = language.LanguageModel({"a": Counter({"storing": 5}), "b": Counter({"stolen": 5})})
+    for word in ("restoring", "stole", "ring", "zzz", "xo"):
+        padded, want = f" {word} ", [0.0, 0.0]
+        for size in (5, 4, 3, 2, 1):
+            text = padded if size > 1 else word
+            known = [model.grams[size][text[k : k + size]] for k in range(len(text)) if text[k : k + size] in model.grams[size]]
+            if known:
+                want = [sum(x) / len(known) for x in zip(*known)]
+                break
+        assert model.word(word) == pytest.approx(want)
+
+
+def test_language_of_long_texts_with_clashing_columns(spark):
+    # Made up: "de" only shows after 20,000 characters, and one document is there many times.
+    rows = [(1, "12345 " * 4000 + "der Hund und die Katze " * 5, "de"), (2, "the dog and the cat " * 5000, "en")] + [(3, "the dog", "en")] * 50
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train_language(docs.withColumn("draw", F.lit("x")).withColumn("below", F.lit(1)), sample_rows=20)
+    assert model.languages == ["de", "en"]
+    found = docs.withColumn("score", F.lit(1)).select("lang", language.language("text", model).alias("found"))
+    assert all(r.found.lang == r.lang for r in found.collect())
+
+
 def test_tokens_equal_the_usual_encoder(vocabulary, reference_encoding):
     rng = random.Random(5)
     alphabets = ("ab", "the and in", "é ñüß", "0123 .", "\n\t  a", "!?#-'s", "日本語の中", "🙂a ")
