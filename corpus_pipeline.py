@@ -31,9 +31,10 @@ def name_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     model = language.train_language(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("found_language", language.language("text", model))
-    named = found.where(F.col("found_language.lang") != language.UNKNOWN)
-    return named.withColumn("lang", F.col("found_language.lang")).select(*docs.columns)
+    # The document's own columns stay inside a struct, so that none can clash with the new one.
+    found = docs.select(F.struct("*").alias("document"), language.language("text", model).alias("found"))
+    named = found.where(F.col("found.lang") != language.UNKNOWN)
+    return named.select(F.col("document").withField("lang", F.col("found.lang")).alias("document")).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,13 +42,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Rows are told apart by a number of their own, as ids may be missing or repeated.
     """
-    rows = stored(docs.withColumn("row_id", F.monotonically_increasing_id()))
-    groups = simhash.near_duplicates(rows, "row_id").select(F.col("doc_id").alias("row_id"), "component_id")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("document")))
+    texts = rows.select("row_id", F.col("document.text").alias("text"))
+    groups = simhash.near_duplicates(texts, "row_id").select(F.col("doc_id").alias("row_id"), "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
-    first = rows.select("row_id", "doc_id").join(groups, "row_id").groupBy("component_id").agg(F.min(order).alias("first"))
+    first = rows.select("row_id", "document.doc_id").join(groups, "row_id").groupBy("component_id").agg(F.min(order).alias("first"))
     # The rows to drop are few, so the texts needn't be shuffled.
     dropped = stored(rows.select("row_id").join(first.select("first.row_id"), "row_id", "left_anti"))
-    return rows.join(dropped, "row_id", "left_anti").select(*docs.columns)
+    return rows.join(dropped, "row_id", "left_anti").select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives the text again."""
     vocabulary = bpe.Vocabulary(bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS)))
-    tokens = docs.withColumn("tokens", bpe.encoded("text", vocabulary))
+    tokens = docs.select("doc_id", "lang", "source", "text", bpe.encoded("text", vocabulary).alias("tokens"))
     same = F.col("tokens.decoded_sha256") == F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
     return tokens.select("doc_id", "lang", "source", "tokens.n_tokens", "tokens.token_ids", same.alias("round_trip"))
 
