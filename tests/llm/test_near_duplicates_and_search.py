@@ -113,5 +113,32 @@ def test_top_k(spark, monkeypatch, count):
     assert got == want
 
 
+def test_top_k_with_repeated_ids(spark):
+    """Every row is a candidate of its own, and a query's id has a result for each different vector."""
+    rng = np.random.default_rng(6)
+    rows = [(k % 40, rng.integers(-9, 10, 4).tolist()) for k in range(60)]
+    rows += rows[:10]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in topk.top_k(df.where("vec_id < 5"), df, 10).collect())
+    want = []
+    for q, v in {(i, tuple(v)) for i, v in rows if i < 5}:
+        scores = sorted((-int(np.dot(v, w)), i) for i, w in rows if i != q)[:10]
+        want += [(q, n + 1, i, -s) for n, (s, i) in enumerate(scores)]
+    assert got == sorted(want)
+
+
+def test_bounds_keep_every_row_that_can_be_among_the_best():
+    rng = np.random.default_rng(8)
+    for spread in (0.0, 1.0, 3.0):
+        centres = rng.normal(size=(8, 48)) * spread
+        rows = np.floor(1024 * (centres[rng.integers(0, 8, 900)] + rng.normal(size=(900, 48)))).astype(np.int64)
+        barred = np.eye(900, dtype=bool)[:30]
+        for at, (chosen, scores) in enumerate(topk.best_rows(rows[:30], rows, barred, 10)):
+            every = rows @ rows[at]
+            every[at] = np.iinfo(np.int64).min
+            assert (every[chosen] == scores).all()
+            assert set(np.flatnonzero(every >= np.sort(every)[-10])) <= set(chosen)
+
+
 def test_roots():
     assert tiles.roots(6, np.array([4, 2]), np.array([2, 1])).tolist() == [0, 1, 1, 3, 1, 5]
