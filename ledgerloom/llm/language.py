@@ -12,6 +12,8 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.frames import stored
+
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 #: Letter sequences for words that weren't learned, tried from the longest.
 GRAM_SIZES = (5, 4, 3, 2, 1)
@@ -107,7 +109,8 @@ def train_language(docs: DataFrame, sample_rows: int = 500) -> LanguageModel:
     known = docs.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("doc_id", "text").alias("draw"))
     # Rows below a threshold that about twice the wanted number pass, so that few texts meet in the window.
     sizes = known.groupBy("lang").agg((F.lit(2.0**64) * 2 * sample_rows / F.count("*") - F.lit(2.0**63)).alias("below"))
-    near = known.join(sizes, "lang").where("draw <= below")
+    # Stored, so that the planner knows how small it is and needn't shuffle the texts.
+    near = known.join(stored(sizes), "lang").where("draw <= below")
     order = Window.partitionBy("lang").orderBy("draw", "text")
     chosen = near.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_rows)
 
