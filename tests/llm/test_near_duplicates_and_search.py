@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -86,6 +87,40 @@ def test_near_duplicate_vectors(spark, monkeypatch):
     assert vectors.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_tiles_are_read_whole_wherever_batches_end():
+    """A batch may hold the end of one tile and the beginning of the next, and no tile between."""
+    rows = [(0, 0, 0)] * 5 + [(0, 0, 1)] * 4 + [(7, 0, 0)] * 3
+    for size in range(1, len(rows) + 1):
+        batches = [
+            pa.record_batch(
+                [*(pa.array(c) for c in zip(*part)), pa.array([[k, -k] for k in range(at, at + len(part))])],
+                [*tiles.TILE, "vector"],
+            )
+            for at in range(0, len(rows), size)
+            for part in [rows[at : at + size]]
+        ]
+        assert [g["vector"][:, 0].tolist() for g in tiles._groups(iter(batches))] == [[0, 1, 2, 3, 4], [5, 6, 7, 8], [9, 10, 11]]
+
+
+def test_near_duplicate_vectors_of_a_large_label(spark, monkeypatch):
+    """Vectors are only copied to a few places each, and links are found there once."""
+    monkeypatch.setattr(vectors, "WHOLE_ROWS", 100)
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", 128)
+    monkeypatch.setattr(tiles, "PIECE_ROWS", 50)
+    copied = []
+    monkeypatch.setattr(vectors, "tiled", lambda *args: copied.append(tiles.tiled(*args)) or copied[0])
+    rng = np.random.default_rng(7)
+    centres = rng.standard_normal((2000, 32))
+    x = np.concatenate([centres, centres[:500] + 0.2 * rng.standard_normal((500, 32)), centres[0] + 0.1 * rng.standard_normal((300, 32))])
+    df = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in vectors.near_duplicates(df).collect()}
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    want = (x @ x.T >= 0.93).sum(axis=1) - 1
+    found = np.array([got[k] for k in range(len(x))])
+    assert (found <= want).all() and found.sum() >= 0.995 * want.sum() and want.sum() > 90_000
+    assert copied[0].count() < 8 * len(x)
+
+
 def test_collision_count_keeps_pairs_at_the_threshold():
     rng = np.random.default_rng(3)
     x = rng.standard_normal((3000, 64))
