@@ -20,24 +20,38 @@ def standardized_features(features: DataFrame, cols: list[str] = FEATURES) -> Da
 #: The starts are looked for on a summary of at most so many weighted points.
 SUMMARY_POINTS = 4096
 
+#: Between two passes over all rows, the centres are moved on at most about so many weighted points.
+MOVING_POINTS = 65536
 
-def _summary(points: DataFrame, cols: list[str]) -> tuple[np.ndarray, np.ndarray]:
+
+def _means(points: DataFrame, cols: list[str], cell: list[Column]) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and number of the points in each cell."""
+    found = points.groupBy(*[c.alias(f"cell_{k}") for k, c in enumerate(cell)]).agg(F.count(F.lit(1)), *[F.avg(c) for c in cols])
+    table = np.array(sorted(tuple(row)[len(cell) :] for row in found.collect()), float).reshape(-1, 1 + len(cols))
+    return table[:, 1:], table[:, 0]
+
+
+def _finest(points: DataFrame, grids: list[list[Column]], most: int) -> list[Column]:
+    """The last of ever finer grids that leaves at most ``most`` cells."""
+    cells = points.agg(*[F.approx_count_distinct(F.struct(*grid)) for grid in grids]).first()
+    return grids[max((k for k, n in enumerate(cells) if n <= most), default=0)]
+
+
+def _summary(points: DataFrame, cols: list[str]) -> tuple[np.ndarray, np.ndarray, bool]:
     """Distinct points with their numbers or, if they are too many, the means of the cells of a grid.
 
     The grid is the finest that leaves few enough cells. Every point counts, so that rare far
-    ones keep a cell of their own, and nothing depends on how the rows are dealt out.
+    ones keep a cell of their own, and nothing depends on how the rows are dealt out. The last
+    value tells whether these are the distinct points.
     """
     cell = [F.col(c) for c in cols]
-    distinct = points.select(*cols).distinct().count()
-    if distinct > SUMMARY_POINTS:
+    whole = points.select(*cols).distinct().count() <= SUMMARY_POINTS
+    if not whole:
         bounds = points.agg(*[f(c) for c in cols for f in (F.min, F.max)]).first()
         spans = [(low, (high - low) or 1.0) for low, high in zip(bounds[::2], bounds[1::2])]
         grids = [[F.floor((F.col(c) - low) / width * 2**fine) for c, (low, width) in zip(cols, spans)] for fine in range(24)]
-        cells = points.agg(*[F.approx_count_distinct(F.struct(*grid)) for grid in grids]).first()
-        cell = grids[max((k for k, n in enumerate(cells) if n <= SUMMARY_POINTS), default=0)]
-    found = points.groupBy(*[c.alias(f"cell_{k}") for k, c in enumerate(cell)]).agg(F.count(F.lit(1)), *[F.avg(c) for c in cols])
-    table = np.array(sorted(tuple(row)[len(cols) :] for row in found.collect()), float).reshape(-1, 1 + len(cols))
-    return table[:, 1:], table[:, 0]
+        cell = _finest(points, grids, SUMMARY_POINTS)
+    return *_means(points, cols, cell), whole
 
 
 def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -68,6 +82,61 @@ def _starting_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int
     return best
 
 
+def _widths(centres: np.ndarray) -> np.ndarray:
+    """Distance from each centre to the nearest one elsewhere."""
+    apart = np.sqrt(_distances(centres, centres))
+    width = np.where(apart > 0, apart, np.inf).min(axis=1)
+    return np.where(np.isfinite(width), width, 1.0)
+
+
+def _standing(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest centre of each point, and how far all centres can move before another may be nearer.
+
+    That slack is a share of each centre's own width, so that the centres of wide clusters can
+    move further than those of narrow ones.
+    """
+    width, own, slack = _widths(centres), np.zeros(len(points), int), np.zeros(len(points))
+    for start in range(0, len(points), 512):
+        part = slice(start, start + 512)
+        apart = np.sqrt(_distances(points[part], centres))
+        rows, own[part] = np.arange(len(apart)), apart.argmin(axis=1)
+        lead = (apart - apart[rows, own[part], None]) / (width[own[part], None] + width)
+        lead[rows, own[part]] = np.inf
+        slack[part] = lead.min(axis=1)
+    return own, slack
+
+
+def _drift(centres: np.ndarray, before: np.ndarray) -> float:
+    """Furthest move of a centre, as a share of its width before."""
+    return (np.sqrt(((centres - before) ** 2).sum(axis=1)) / _widths(before)).max()
+
+
+def _move(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, room: float = np.inf) -> tuple[np.ndarray, bool]:
+    """Move centres to the means of their points until they stay, or have drifted by ``room``.
+
+    The second value tells whether they stay.
+    """
+    first = seen = centres
+    own, slack = np.zeros(len(points), int), np.zeros(len(points))
+    while True:
+        # Points are in order of slack: only the first of them can have a new nearest centre.
+        due = np.searchsorted(slack, _drift(centres, seen), "right")
+        if due > len(points) // 8:
+            own, slack = _standing(points, centres)
+            order = slack.argsort(kind="stable")
+            points, weights, own, slack, seen = points[order], weights[order], own[order], slack[order], centres
+        else:
+            own[:due] = _distances(points[:due], centres).argmin(axis=1)
+        size = np.bincount(own, weights, len(centres))[:, None]
+        sums = np.stack([np.bincount(own, weights * x, len(centres)) for x in points.T], axis=1)
+        moved = np.where(size > 0, sums / np.maximum(size, 1e-300), centres)
+        if np.abs(moved - centres).max() <= 1e-9:
+            return centres, True
+        if _drift(moved, first) >= room:
+            return moved, False
+        centres = moved
+
+
 def _nearest(cols: list[str], centres: np.ndarray) -> Column:
     """Number of the centre nearest to a row."""
 
@@ -78,6 +147,17 @@ def _nearest(cols: list[str], centres: np.ndarray) -> Column:
     return column(*cols)
 
 
+def _with_standing(points: DataFrame, cols: list[str], centres: np.ndarray) -> DataFrame:
+    """Rows with the number and width of their nearest centre, and their slack."""
+
+    @F.pandas_udf("cluster int, width double, slack double")
+    def column(*values: pd.Series) -> pd.DataFrame:
+        own, slack = _standing(np.stack(values, axis=1), centres)
+        return pd.DataFrame({"cluster": own, "width": _widths(centres)[own], "slack": slack})
+
+    return points.select(*cols, column(*cols).alias("near")).select(*cols, "near.*")
+
+
 def kmeans_segments(features: DataFrame, cols: list[str], k: int = 10, seed: int = 42, tries: int = 10) -> DataFrame:
     """One cluster per merchant from k-means on ``cols``.
 
@@ -85,23 +165,34 @@ def kmeans_segments(features: DataFrame, cols: list[str], k: int = 10, seed: int
     the best of ``tries`` runs on a small summary of all points, so the result doesn't depend
     on how the rows are partitioned. From there, all rows are assigned to their nearest
     centre and the centres moved to the means of their rows, until none moves by over 1e-9.
+
+    Most rows lie so far inside a cluster that small moves of the centres leave them there.
+    Each pass over all rows merges those of a cluster into one weighted point and keeps the
+    others, so that many exact moves follow from one pass.
     """
     points = features.select("customer_id", *cols).na.drop(subset=cols)
-    # Every round reads the points again: keep them in executor memory.
+    # Every pass reads the points again: keep them in executor memory.
     kept = points.persist()
-    summary, weights = _summary(kept, cols)
+    summary, weights, whole = _summary(kept, cols)
     k = min(k, len(summary))
     if k == 0:
         return points.select("customer_id", F.lit(0).alias("cluster"))
     centres = _starting_centres(summary, weights, k, seed, tries)
-    while True:
-        means = kept.groupBy(_nearest(cols, centres).alias("cluster")).agg(*[F.avg(c) for c in cols]).collect()
-        moved = centres.copy()
-        for cluster, *mean in means:
-            moved[cluster] = mean
-        if np.abs(moved - centres).max() <= 1e-9:
-            break
-        centres = moved
+    if not whole:
+        # Cells as fine as each cluster needs bring the centres close to their places.
+        near = _with_standing(kept, cols, centres).persist()
+        grids = [[F.col("cluster"), *[F.floor(F.col(c) / F.col("width") * 2**fine) for c in cols]] for fine in range(16)]
+        centres, _ = _move(*_means(near, cols, _finest(near, grids, MOVING_POINTS)), centres)
+        near.unpersist()
+    share, stay = min(1.0, MOVING_POINTS / kept.count()), False
+    while not stay:
+        near, room = _with_standing(kept, cols, centres).persist(), np.inf
+        if share < 1:
+            room = near.agg(F.percentile_approx("slack", share, 100_000)).first()[0]
+        # A cluster is convex: the mean of rows that stay in it stays in it too.
+        loose = [F.when(F.col("slack") < room, F.col(c)) for c in cols]
+        centres, stay = _move(*_means(near, cols, [F.col("cluster"), *loose]), centres, room)
+        near.unpersist()
     kept.unpersist()
     return points.select("customer_id", _nearest(cols, centres).alias("cluster"))
 

@@ -141,3 +141,20 @@ def test_kmeans_is_as_good_as_the_best_of_many_runs_at_any_partitioning(spark, d
     for partitions in (1, 4, 8):
         found = segmentation.kmeans_segments(feats.repartition(partitions), cols, k=10)
         assert _cost(found, feats, cols) <= 1.1 * best
+
+
+def test_fine_segments_settle_in_few_passes_over_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(segmentation, "MOVING_POINTS", 6000, raising=False)
+    rng = np.random.default_rng(3)
+    # Made-up merchants: most are small, a few very large.
+    table = rng.lognormal(sigma=1.2, size=(20_000, 2))
+    df = spark.createDataFrame(pd.DataFrame(table, columns=["a", "b"]).rename_axis("customer_id").reset_index())
+    spark.sparkContext.setJobGroup("segments", "k-means")
+    found = segmentation.kmeans_segments(df, ["a", "b"], k=60, tries=2)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("segments"))
+    spark.sparkContext.setJobGroup("others", "")
+    own = found.toPandas().sort_values("customer_id")["cluster"].to_numpy()
+    centres = np.stack([table[own == c].mean(axis=0) for c in range(60)])
+    apart = ((table[:, None] - centres) ** 2).sum(axis=2)
+    assert (apart[np.arange(len(own)), own] <= apart.min(axis=1) + 1e-7).all()
+    assert jobs <= 50
