@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import standardize
+from ledgerloom.sources.store import cut_lineage
 
 FEATURES = ["transactions_per_month", "volume_per_month", "commission_per_month"]
 
@@ -170,8 +171,8 @@ def kmeans_segments(features: DataFrame, cols: list[str], k: int = 10, seed: int
     Each pass over all rows merges those of a cluster into one weighted point and keeps the
     others, so that many exact moves follow from one pass.
     """
-    points = features.select("customer_id", *cols).na.drop(subset=cols)
-    # Every pass reads the points again: keep them in executor memory.
+    # Every pass and the result read the points: store them, so that the features are computed once.
+    points = cut_lineage(features.select("customer_id", *cols).na.drop(subset=cols))
     kept = points.persist()
     summary, weights, whole = _summary(kept, cols)
     k = min(k, len(summary))

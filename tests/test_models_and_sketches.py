@@ -158,3 +158,18 @@ def test_fine_segments_settle_in_few_passes_over_the_rows(spark, monkeypatch):
     apart = ((table[:, None] - centres) ** 2).sum(axis=2)
     assert (apart[np.arange(len(own)), own] <= apart.min(axis=1) + 1e-7).all()
     assert jobs <= 50
+
+
+def test_segments_do_not_compute_the_features_again(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        computed.add(1)
+        return float(value % 7)
+
+    feats = spark.range(50).select(F.col("id").alias("customer_id"), counted("id").alias("a"))
+    found = segmentation.kmeans_segments(feats, ["a"], k=3, tries=1)
+    before = computed.value
+    assert segmentation.cluster_sizes(found).agg(F.sum("customers")).first()[0] == 50
+    assert computed.value == before
